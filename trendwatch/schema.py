@@ -78,3 +78,15 @@ MAX_CODE_CHARS = 10
 
 #: Rejection reasons, in the order they are checked.
 REASONS = ("malformed", "entity", "code", "year", "count")
+
+#: A decoded topic record (valid observations have a null reason).
+DECODED_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField(ENTITY, T.StringType()),
+    T.StructField(CODE, T.StringType()),
+    T.StructField(YEAR, T.IntegerType()),
+    T.StructField(REPORTED, T.IntegerType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
