@@ -65,17 +65,13 @@ def decode_messages(records: DataFrame, value_col: str = "value",
     ``trailing``, reason.
     """
     value = F.col(value_col)
-    text = value.cast("string")
+    text = F.col("_text")
+    with_text = records.select(*keep, value_col, value.cast("string").alias("_text"), *trailing)
     parsed = F.from_json(text, S.WIRE_PARSE_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = records.select(
-        *keep,
-        F.when(value.isNull(), F.lit(True))
-         .when(~F.is_valid_utf8(value), F.lit(True))
-         .otherwise(~text.rlike(r"\}\s*$")).alias("_bad_bytes"),
-        parsed.alias("_m"),
-        *trailing,
-    )
+    bad_bytes = (value.isNull() | ~F.is_valid_utf8(value)
+                 | ~text.rlike(r"\}\s*$"))
+    staged = with_text.select(*keep, bad_bytes.alias("_bad_bytes"), parsed.alias("_m"), *trailing)
     malformed = (F.col("_bad_bytes") | F.col("_m").isNull()
                  | F.col("_m._corrupt_record").isNotNull())
     fields = staged.select(
@@ -93,7 +89,12 @@ def decode_messages(records: DataFrame, value_col: str = "value",
              for c in (S.ENTITY, S.CODE, S.YEAR, S.REPORTED, "sent_at")]
     reason = validity_reason(F.col(S.ENTITY), F.col(S.CODE), F.col(S.YEAR),
                              F.col(S.REPORTED), malformed=bad)
-    return fields.select(*keep, *typed, *trailing, reason.alias("reason"))
+    # The decoded fields leave through a one-row generator: a later filter on
+    # them (such as "valid rows only") then stays above the parse instead of
+    # being pushed below it with the JSON parsing copied into the condition.
+    record = F.struct(*typed, reason.alias("reason"))
+    out = fields.select(*keep, *trailing, F.inline(F.array(record)))
+    return out.select(*keep, S.ENTITY, S.CODE, S.YEAR, S.REPORTED, "sent_at", *trailing, "reason")
 
 
 def valid_observations(decoded: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwatch import schema as S
+from trendwatch.session import materialize
 from trendwatch.functions.numeric import SPLIT_SEED, TRAIN_PERCENT, clip_below, train_flag
 
 #: Elastic-net parameters of the trend model.
@@ -43,24 +44,52 @@ def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN
     return df.withColumn(out, train_flag(F.col(entity), F.col(year), seed, train_percent))
 
 
-def _moments(x: Column, y: Column, train: Column) -> list[Column]:
-    tx = F.when(train, x.cast("double"))
-    ty = F.when(train, y.cast("double"))
-    test_y = F.when(~train, y.cast("double"))
-    return [
-        F.count(tx).alias("_train_n"),
-        F.avg(tx).alias("_mx"),
-        F.avg(ty).alias("_my"),
-        F.stddev_pop(tx).alias("_sx"),
-        F.stddev_pop(ty).alias("_sy"),
-        F.covar_pop(tx, ty).alias("_cxy"),
-        F.count(test_y).alias("_test_n"),
-        F.var_pop(test_y).alias("_test_var"),
+def year_stats(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
+               train: str = "is_train") -> DataFrame:
+    """Per (group, year, side): row count, mean count and centred sum of squares.
+
+    This is the only pass over the rows a fit and its evaluation need: a
+    prediction depends on the row only through its group and year, so every
+    moment and error sum can be rebuilt exactly from these summaries. The
+    result has at most groups × distinct years × 2 rows, whatever the input size.
+    """
+    yy = F.col(y).cast("double")
+    return df.groupBy(*by, F.col(x).cast("double").alias("_x"), F.col(train).alias("_train")).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(yy).alias("_my"),
+        (F.var_pop(yy) * F.count(F.lit(1))).alias("_m2"))
+
+
+def _moments_from_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Training moments and test summaries per group, from :func:`year_stats`.
+
+    Centred sums are combined with the parallel (Chan) formulas, which are as
+    stable as a single-pass variance over the rows.
+    """
+    n_side = F.sum("_n").over(Window.partitionBy(*by, "_train"))
+    mx = F.sum(F.col("_n") * F.col("_x")).over(Window.partitionBy(*by, "_train")) / n_side
+    my = F.sum(F.col("_n") * F.col("_my")).over(Window.partitionBy(*by, "_train")) / n_side
+    centred = stats.withColumns({"_side_n": n_side, "_side_mx": mx, "_side_my": my})
+    dx = F.col("_x") - F.col("_side_mx")
+    dy = F.col("_my") - F.col("_side_my")
+    tr = F.col("_train")
+    agg = [
+        F.coalesce(F.sum(F.when(tr, F.col("_n"))), F.lit(0)).alias("rows"),
+        F.max(F.when(tr, F.col("_side_mx"))).alias("_mx"),
+        F.max(F.when(tr, F.col("_side_my"))).alias("_my"),
+        F.sum(F.when(tr, F.col("_n") * dx * dx)).alias("_sxx"),
+        F.sum(F.when(tr, F.col("_m2") + F.col("_n") * dy * dy)).alias("_syy"),
+        F.sum(F.when(tr, F.col("_n") * dx * dy)).alias("_sxy"),
+        F.coalesce(F.sum(F.when(~tr, F.col("_n"))), F.lit(0)).alias("test_rows"),
+        F.sum(F.when(~tr, F.col("_m2") + F.col("_n") * dy * dy)).alias("_sst"),
     ]
+    return centred.groupBy(*by).agg(*agg) if by else centred.agg(*agg)
 
 
 def _line(reg: float, l1_ratio: float) -> tuple[Column, Column]:
-    sx, sy, cxy = F.col("_sx"), F.col("_sy"), F.col("_cxy")
+    n = F.col("rows").cast("double")
+    sx = F.sqrt(F.try_divide(F.col("_sxx"), n))
+    sy = F.sqrt(F.try_divide(F.col("_syy"), n))
+    cxy = F.try_divide(F.col("_sxy"), n)
     z = F.try_divide(cxy, sx)
     shrunk = F.greatest(F.abs(z) - F.lit(reg * l1_ratio), F.lit(0.0))
     denom = sx * (F.lit(1.0) + F.try_divide(F.lit(reg * (1.0 - l1_ratio)), sy))
@@ -70,19 +99,79 @@ def _line(reg: float, l1_ratio: float) -> tuple[Column, Column]:
     return slope, intercept
 
 
-def trend_moments(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR,
-                  y: str = S.REPORTED, train: str = "is_train") -> DataFrame:
-    """Per group: training moments, test size and test variance of ``y``."""
-    aggs = _moments(F.col(x), F.col(y), F.col(train))
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+def _metric_columns(n: Column, sse: Column, sst: Column) -> list[Column]:
+    rmse = F.when(n > 0, F.sqrt(F.try_divide(sse, n.cast("double"))))
+    r2 = F.when((n >= 2) & (sst > 0), F.lit(1.0) - F.try_divide(sse, sst))
+    return [rmse.alias(S.RMSE), r2.alias(S.R2)]
+
 
+def models_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG_PARAM,
+                      l1_ratio: float = L1_RATIO, line_by: DataFrame | None = None) -> DataFrame:
+    """Fit and evaluate one trend per group from :func:`year_stats` summaries.
 
-def model_from_moments(moments: DataFrame, by: Sequence[str] = (),
-                       reg: float = REG_PARAM, l1_ratio: float = L1_RATIO) -> DataFrame:
-    """Slope and intercept per group, plus the split sizes and test variance."""
+    Columns: ``by``, slope, intercept, rows (training rows), test_rows,
+    model_rmse, model_r2 and usable (both sides non-empty). Slope and
+    intercept are null without training rows. The test error of each group
+    is summed per year from the test summaries: with the clipped prediction
+    ``p`` of a year, ``SSE = sum(m2 + n * (mean - p)^2)``. With ``line_by``
+    (one row of slope and intercept) the test rows are scored by that line
+    instead of their group's own fit.
+    """
+    moments = _moments_from_stats(stats, by)
     slope, intercept = _line(reg, l1_ratio)
-    return moments.select(*by, slope.alias("slope"), intercept.alias("intercept"),
-                          F.col("_train_n").alias("rows"), "_test_n", "_test_var")
+    fitted = moments.select(*by, F.when(F.col("rows") > 0, slope).alias("slope"),
+                            F.when(F.col("rows") > 0, intercept).alias("intercept"),
+                            "rows", "test_rows", "_sst")
+    scorer = fitted if line_by is None else _attach(fitted.drop("slope", "intercept"), line_by, (),
+                                                    ("slope", "intercept"))
+    test = stats.filter(~F.col("_train"))
+    keyed = _attach(test, scorer.select(*by, "slope", "intercept"), by, ("slope", "intercept"))
+    pred = clip_below(F.col("intercept") + F.col("slope") * F.col("_x"))
+    err = F.col("_m2") + F.col("_n") * (F.col("_my") - pred) ** 2
+    sse = (keyed.groupBy(*by).agg(F.sum(err).alias("_sse")) if by
+           else keyed.agg(F.sum(err).alias("_sse")))
+    evaluated = _attach(scorer, sse, by, ("_sse",), how="left")
+    return evaluated.select(
+        *by, "slope", "intercept", "rows", "test_rows",
+        *_metric_columns(F.col("test_rows"), F.col("_sse"), F.col("_sst")),
+        ((F.col("rows") > 0) & (F.col("test_rows") > 0)).alias("usable"))
+
+
+def group_models(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
+                 train: str = "is_train", reg: float = REG_PARAM,
+                 l1_ratio: float = L1_RATIO) -> DataFrame:
+    """Fit and evaluate one trend per group in a single pass over ``df``.
+
+    The per-year summaries and the resulting models are small; both are
+    checkpointed, so the rows are read once here and the models can be
+    attached to the rows without recomputing anything.
+    """
+    stats = materialize(year_stats(df, by, x, y, train))
+    return materialize(models_from_stats(stats, by, reg, l1_ratio))
+
+
+def combine_stats(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Roll :func:`year_stats` summaries up to coarser groups ``by``.
+
+    Counts add up, means are count-weighted, and centred sums of squares
+    combine with the spread of the finer groups' means around the new mean.
+    """
+    side = Window.partitionBy(*by, "_x", "_train")
+    n = F.sum("_n").over(side)
+    mean = F.sum(F.col("_n") * F.col("_my")).over(side) / n
+    spread = stats.withColumn("_group_mean", mean)
+    return spread.groupBy(*by, "_x", "_train").agg(
+        F.sum("_n").alias("_n"), F.max("_group_mean").alias("_my"),
+        F.sum(F.col("_m2") + F.col("_n") * (F.col("_my") - F.col("_group_mean")) ** 2).alias("_m2"))
+
+
+def fit_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG_PARAM,
+                   l1_ratio: float = L1_RATIO) -> DataFrame:
+    """Slope, intercept and training rows per group with training rows."""
+    moments = _moments_from_stats(stats.filter(F.col("_train")), by)
+    slope, intercept = _line(reg, l1_ratio)
+    return (moments.filter(F.col("rows") > 0)
+            .select(*by, slope.alias("slope"), intercept.alias("intercept"), "rows"))
 
 
 def fit_trend(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
@@ -94,19 +183,28 @@ def fit_trend(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S
     or count the slope is 0 and the intercept is the mean count.
     Columns: ``by``, slope, intercept, rows (training rows).
     """
-    model = model_from_moments(trend_moments(df, by, x, y, train), by, reg, l1_ratio)
-    return model.filter(F.col("rows") > 0).select(*by, "slope", "intercept", "rows")
+    stats = materialize(year_stats(df.filter(F.col(train)), by, x, y, train))
+    return fit_from_stats(stats, by, reg, l1_ratio)
 
 
 def _attach(df: DataFrame, table: DataFrame, by: Sequence[str], columns: Sequence[str],
             how: str = "inner") -> DataFrame:
     """Attach per-group columns of ``table`` to the rows of ``df``.
 
-    Without group columns ``table`` has one row and each value becomes a
-    scalar subquery (merged into one by the optimizer), so nothing is joined.
+    Without group columns ``table`` is a one-row model (a fitted line and
+    its metrics): it is read once and its values become literals, as a
+    fitted estimator's coefficients do, so nothing is joined.
+    With group columns the (small) per-group table is joined on the key;
+    adaptive execution broadcasts it when its measured size is small and
+    otherwise shuffles both sides, splitting skewed keys.
     """
     if not by:
-        return df.withColumns({c: table.select(c).scalar() for c in columns})
+        rows = table.select(*columns).take(2)
+        if len(rows) > 1:
+            raise ValueError("a table attached without group columns must have one row")
+        values = rows[0].asDict() if rows else {c: None for c in columns}
+        types = dict(table.select(*columns).dtypes)
+        return df.withColumns({c: F.lit(values[c]).cast(types[c]) for c in columns})
     return df.join(table.select(*by, *columns), on=list(by), how=how)
 
 
@@ -128,7 +226,7 @@ def predict(df: DataFrame, model: DataFrame, by: Sequence[str] = (), x: str = S.
 
 def holdout_metrics(scored: DataFrame, by: Sequence[str] = (), y: str = S.REPORTED,
                     p: str = S.PREDICTED, train: str = "is_train") -> DataFrame:
-    """RMSE and R² of the predictions on the test rows, per group.
+    """RMSE and R² of scored rows' predictions on their test rows, per group.
 
     ``model_r2 = 1 - SSE / SST`` may be negative; it is null when there are
     fewer than two test rows or the test counts are constant. Both metrics
@@ -137,18 +235,12 @@ def holdout_metrics(scored: DataFrame, by: Sequence[str] = (), y: str = S.REPORT
     """
     test = scored.filter(~F.col(train))
     err = (F.col(y).cast("double") - F.col(p)) ** 2
+    yy = F.col(y).cast("double")
     aggs = [F.count(F.lit(1)).alias("test_rows"), F.sum(err).alias("_sse"),
-            F.var_pop(F.col(y).cast("double")).alias("_var")]
+            (F.var_pop(yy) * F.count(F.lit(1))).alias("_sst")]
     agg = test.groupBy(*by).agg(*aggs) if by else test.agg(*aggs)
     return agg.select(*by, "test_rows", *_metric_columns(F.col("test_rows"), F.col("_sse"),
-                                                         F.col("_var")))
-
-
-def _metric_columns(n: Column, sse: Column, var: Column) -> list[Column]:
-    rmse = F.when(n > 0, F.sqrt(F.try_divide(sse, n.cast("double"))))
-    sst = var * n.cast("double")
-    r2 = F.when((n >= 2) & (sst > 0), F.lit(1.0) - F.try_divide(sse, sst))
-    return [rmse.alias(S.RMSE), r2.alias(S.R2)]
+                                                         F.col("_sst")))
 
 
 def fallback_predict(df: DataFrame, y: str = S.REPORTED, factor: float = FALLBACK_FACTOR) -> DataFrame:
@@ -172,27 +264,19 @@ def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str =
     'model'. When the group's training or test part is empty every row gets
     the fallback ``factor * y`` with null metrics and method 'fallback'.
     Adds predicted_deaths, model_rmse, model_r2 and method to the input.
-    """
-    model = model_from_moments(trend_moments(df, by, x, y, train), by, reg, l1_ratio)
-    carried = ("slope", "intercept", "rows", "_test_n", "_test_var")
-    with_model = _attach(df, model, by, carried)
-    line = F.col("intercept") + F.col("slope") * F.col(x).cast("double")
-    usable = (F.col("rows") > 0) & (F.col("_test_n") > 0)
-    with_pred = with_model.withColumn("_p", F.when(usable, clip_below(line)))
 
-    err = (F.col(y).cast("double") - F.col("_p")) ** 2
-    test = with_pred.filter(~F.col(train))
-    sse = (test.groupBy(*by).agg(F.sum(err).alias("_sse")) if by
-           else test.agg(F.sum(err).alias("_sse")))
-    scored = _attach(with_pred, sse, by, ("_sse",), how="left")
-
-    n = F.col("_test_n")
-    rmse, r2 = _metric_columns(n, F.col("_sse"), F.col("_test_var"))
+    The rows are read twice: once for the per-year summaries the models are
+    built from, and once to score them.
+    """
+    models = group_models(df, by, x, y, train, reg, l1_ratio)
+    carried = ("slope", "intercept", S.RMSE, S.R2, "usable")
+    with_model = _attach(df, models, by, carried)
+    usable = F.col("usable")
+    line = clip_below(F.col("intercept") + F.col("slope") * F.col(x).cast("double"))
     fallback = F.col(y).cast("double") * F.lit(float(factor))
-    result = scored.withColumns({
-        S.PREDICTED: F.when(usable, F.col("_p")).otherwise(fallback),
-        S.RMSE: F.when(usable, rmse),
-        S.R2: F.when(usable, r2),
+    return with_model.withColumns({
+        S.PREDICTED: F.when(usable, line).otherwise(fallback),
+        S.RMSE: F.when(usable, F.col(S.RMSE)),
+        S.R2: F.when(usable, F.col(S.R2)),
         S.METHOD: F.when(usable, F.lit(MODEL)).otherwise(F.lit(FALLBACK)),
-    })
-    return result.drop(*carried, "_p", "_sse")
+    }).drop("slope", "intercept", "usable")

@@ -70,21 +70,21 @@ def score_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test size, RMSE and R² of the pooled trend on the test rows."""
-    return ML.holdout_metrics(score_observations(spark, tables_dir))
+    """Test size, RMSE and R² of the pooled trend on the test rows.
+
+    Without training rows there is no model and no scored test row.
+    """
+    model = ML.group_models(split_feed(spark, tables_dir))
+    scored = F.col("rows") > 0
+    return model.select(F.when(scored, F.col("test_rows")).otherwise(F.lit(0)).cast("bigint").alias("test_rows"),
+                        S.RMSE, S.R2)
 
 
 def holdout_metrics_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area's own trend evaluated on that area's test rows."""
-    scored = ML.score_batch(split_feed(spark, tables_dir), by=(S.ENTITY,))
-    return scored.groupBy(S.ENTITY).agg(
-        F.count(F.when(F.col("is_train"), 1)).alias("train_rows"),
-        F.count(F.when(~F.col("is_train"), 1)).alias("test_rows"),
-        # Metrics are constant per area; they are null when the area has no
-        # training rows, and also when it has no test rows.
-        F.max(F.when(F.col(S.METHOD) == ML.MODEL, F.col(S.RMSE))).alias(S.RMSE),
-        F.max(F.when(F.col(S.METHOD) == ML.MODEL, F.col(S.R2))).alias(S.R2),
-    )
+    models = ML.group_models(split_feed(spark, tables_dir), by=(S.ENTITY,))
+    return models.select(S.ENTITY, F.col("rows").cast("bigint").alias("train_rows"),
+                         F.col("test_rows").cast("bigint").alias("test_rows"), S.RMSE, S.R2)
 
 
 def fallback_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,19 +131,20 @@ def trend_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_pooled_vs_entity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per area: hold-out RMSE of the pooled trend against the area's own trend."""
-    rows = split_feed(spark, tables_dir)
-    test = rows.filter(~F.col("is_train"))
-    pooled = ML.predict(test, ML.fit_trend(rows), out="_pooled", keep_unscored=True)
-    # Areas without training rows keep their test rows with a null own prediction.
-    both = ML.predict(pooled, ML.fit_trend(rows, by=(S.ENTITY,)), by=(S.ENTITY,), out="_own",
-                      keep_unscored=True)
-    y = F.col(S.REPORTED).cast("double")
-    return both.groupBy(S.ENTITY).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg((y - F.col("_pooled")) ** 2)).alias("pooled_rmse"),
-        F.sqrt(F.avg((y - F.col("_own")) ** 2)).alias("entity_rmse"),
-    )
+    """Per area: hold-out RMSE of the pooled trend against the area's own trend.
+
+    One pass builds per (area, year, side) summaries; the pooled fit, each
+    area's own fit and both error sums are derived from those summaries.
+    """
+    stats = ML.year_stats(split_feed(spark, tables_dir), by=(S.ENTITY,))
+    pooled_line = ML.fit_from_stats(ML.combine_stats(stats))
+    own = ML.models_from_stats(stats, by=(S.ENTITY,))
+    pooled = ML.models_from_stats(stats, by=(S.ENTITY,), line_by=pooled_line)
+    both = own.select(S.ENTITY, "test_rows", F.col(S.RMSE).alias("entity_rmse")).join(
+        pooled.select(S.ENTITY, F.col(S.RMSE).alias("pooled_rmse")), S.ENTITY)
+    return (both.filter(F.col("test_rows") > 0)
+            .select(S.ENTITY, F.col("test_rows").cast("bigint").alias("test_rows"),
+                    "pooled_rmse", "entity_rmse"))
 
 
 def merge_latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

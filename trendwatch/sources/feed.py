@@ -44,9 +44,22 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     return from_kafka_rows(reader.load())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it arrives in too few splits.
+
+    Decoding is CPU-bound, and a small file with few row groups is read as
+    few splits; a round-robin repartition then lets every core decode. Large
+    inputs already have at least one split per core and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read topic records kept as Parquet (a file or a folder of files)."""
-    return spark.read.schema(S.TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(S.TOPIC_SCHEMA).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
