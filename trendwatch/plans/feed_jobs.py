@@ -16,25 +16,45 @@ from trendwatch.operators import model as ML
 from trendwatch.operators import observations as O
 from trendwatch.operators import reports as R
 from trendwatch.sources.feed import read_topic_dump
+from trendwatch.session import work_dir
 from trendwatch.sources.tables import table_path
 
 FEED = "feed_messages"
 
 
-def decode_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic record decoded into typed fields with a rejection reason."""
+def decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record decoded into typed fields with a rejection reason (lazy)."""
     records = read_topic_dump(spark, table_path(tables_dir, FEED))
     return M.decode_messages(records)
 
 
+def store_decoded_feed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Decode the topic once and store valid and rejected records apart.
+
+    One pass writes ``<out>/status=valid`` (the observations table) and
+    ``<out>/status=rejected`` (the quarantine table, with reasons). Returns
+    both tables read back as one decoded feed.
+    """
+    decoded = decoded_feed(spark, tables_dir)
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    decoded.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    stored = spark.read.schema(S.DECODED_SCHEMA).parquet(out)
+    return stored.select(*[f.name for f in S.DECODED_SCHEMA.fields])
+
+
+def decode_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode every topic record into an observations and a quarantine table."""
+    return store_decoded_feed(spark, tables_dir, work_dir(spark, "decoded-feed"))
+
+
 def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid observations of the topic (replays included)."""
-    return M.valid_observations(decode_feed_messages(spark, tables_dir))
+    return M.valid_observations(decoded_feed(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per reason, with their share of all records."""
-    per_reason = decode_feed_messages(spark, tables_dir).groupBy("reason").agg(
+    per_reason = decoded_feed(spark, tables_dir).groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"))
     # At most six rows (five reasons and the valid rows), so one window is cheap.
     total = F.sum("messages").over(Window.partitionBy())

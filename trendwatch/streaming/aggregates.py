@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendwatch import schema as S
 from trendwatch.operators import messages as M
 from trendwatch.operators import reports as R
+from trendwatch.sources.files import path_exists
 from trendwatch.streaming.tables import write_batch_partition
 
 
@@ -88,8 +89,9 @@ KPI_SCHEMA = ("total_reported BIGINT, top_entity STRING, top_entity_total BIGINT
 
 def read_current_kpis(spark: SparkSession, result_path: str) -> DataFrame:
     """The newest indicator row, or the empty-feed row (0, 'N/A', 0, 0)."""
-    rows = spark.read.schema(KPI_SCHEMA).parquet(result_path)
     empty = spark.createDataFrame([(0, R.NO_ENTITY, 0, 0, -1)], KPI_SCHEMA)
+    rows = (spark.read.schema(KPI_SCHEMA).parquet(result_path) if path_exists(spark, result_path)
+            else empty.limit(0))
     newest = F.max_by(F.struct("total_reported", "top_entity", "top_entity_total", "entity_count"),
                       F.col("batch_id"))
     return rows.unionByName(empty).agg(newest.alias("_k")).select("_k.*")
