@@ -109,7 +109,7 @@ def test_score_feed_by_hour(spark, folder):
     groups = collections.defaultdict(list)
     for v in _valid(folder):
         groups[int(v["broker_ts"].timestamp() // 3600)].append(v)
-    df = FJ.score_feed_by_hour(spark, folder)
+    df = FJ.score_feed_hourly(spark, folder)
     _check_scores(df, _expected_scores(groups))
     for r in df.select("msg_id", "batch_id", "batch_hour").collect():
         assert r.batch_id * 3600 == int(r.batch_hour.timestamp())

@@ -137,13 +137,18 @@ def with_batch_hour(df: DataFrame) -> DataFrame:
                            "batch_hour": F.timestamp_seconds(hours * F.lit(3600))})
 
 
-def score_feed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the topic as hourly micro-batches, each with its own pooled trend."""
+def score_feed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly micro-batch scores with ``batch_hour`` and ``batch_id``."""
     rows = with_batch_hour(split_feed(spark, tables_dir))
     scored = ML.score_batch(rows, by=("batch_id",))
     return scored.select("msg_id", "batch_hour", *SCORED_COLUMNS[1:], "batch_id")
 
 
+def score_feed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the topic as hourly micro-batches, each with its own pooled trend."""
+    return score_feed_hourly(spark, tables_dir).drop("batch_id")
+
+
 def trend_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly reported totals against the pooled trend, smoothed over five rows."""
     scored = ML.score_batch(split_feed(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwatch import schema as S
 
@@ -61,9 +62,24 @@ def write_batches(scored: DataFrame, store_path: str, created_at: Column | None
      .partitionBy(S.BATCH_ID).parquet(store_path))
 
 
+STORE_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField(S.ENTITY, T.StringType()),
+    T.StructField(S.CODE, T.StringType()),
+    T.StructField(S.YEAR, T.IntegerType()),
+    T.StructField(S.REPORTED, T.IntegerType()),
+    T.StructField(S.PREDICTED, T.DoubleType()),
+    T.StructField(S.RMSE, T.DoubleType()),
+    T.StructField(S.R2, T.DoubleType()),
+    T.StructField(S.METHOD, T.StringType()),
+    T.StructField(S.BATCH_ID, T.LongType()),
+    T.StructField(S.CREATED_AT, T.TimestampType()),
+])
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Read the batch-partitioned store back in its column order."""
-    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*STORE_COLUMNS)
 
 
 def write_jdbc(scored: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
