@@ -37,6 +37,10 @@ FALLBACK_FACTOR = 1.05
 MODEL = "model"
 FALLBACK = "fallback"
 
+#: Largest per-group model table (rows) that is broadcast to the rows it
+#: scores; a model row is a few numbers, so this stays well under 100 MB.
+MAX_BROADCAST_GROUPS = 1_000_000
+
 
 def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT,
                entity: str = S.ENTITY, year: str = S.YEAR, out: str = "is_train") -> DataFrame:
@@ -123,14 +127,15 @@ def models_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG
                             F.when(F.col("rows") > 0, intercept).alias("intercept"),
                             "rows", "test_rows", "_sst")
     scorer = fitted if line_by is None else _attach(fitted.drop("slope", "intercept"), line_by, (),
-                                                    ("slope", "intercept"))
+                                                    ("slope", "intercept"), small=True)
     test = stats.filter(~F.col("_train"))
-    keyed = _attach(test, scorer.select(*by, "slope", "intercept"), by, ("slope", "intercept"))
+    keyed = _attach(test, scorer.select(*by, "slope", "intercept"), by, ("slope", "intercept"),
+                    small=True)
     pred = clip_below(F.col("intercept") + F.col("slope") * F.col("_x"))
     err = F.col("_m2") + F.col("_n") * (F.col("_my") - pred) ** 2
     sse = (keyed.groupBy(*by).agg(F.sum(err).alias("_sse")) if by
            else keyed.agg(F.sum(err).alias("_sse")))
-    evaluated = _attach(scorer, sse, by, ("_sse",), how="left")
+    evaluated = _attach(scorer, sse, by, ("_sse",), how="left", small=True)
     return evaluated.select(
         *by, "slope", "intercept", "rows", "test_rows",
         *_metric_columns(F.col("test_rows"), F.col("_sse"), F.col("_sst")),
@@ -142,12 +147,11 @@ def group_models(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str
                  l1_ratio: float = L1_RATIO) -> DataFrame:
     """Fit and evaluate one trend per group in a single pass over ``df``.
 
-    The per-year summaries and the resulting models are small; both are
-    checkpointed, so the rows are read once here and the models can be
-    attached to the rows without recomputing anything.
+    The per-year summaries are checkpointed, so the rows are read once here;
+    the models derived from them are small and cheap to recompute.
     """
     stats = materialize(year_stats(df, by, x, y, train))
-    return materialize(models_from_stats(stats, by, reg, l1_ratio))
+    return models_from_stats(stats, by, reg, l1_ratio)
 
 
 def combine_stats(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -188,16 +192,23 @@ def fit_trend(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S
 
 
 def _attach(df: DataFrame, table: DataFrame, by: Sequence[str], columns: Sequence[str],
-            how: str = "inner") -> DataFrame:
+            how: str = "inner", small: bool = False) -> DataFrame:
     """Attach per-group columns of ``table`` to the rows of ``df``.
 
     Without group columns ``table`` is a one-row model (a fitted line and
     its metrics): it is read once and its values become literals, as a
     fitted estimator's coefficients do, so nothing is joined.
-    With group columns the (small) per-group table is joined on the key;
-    adaptive execution broadcasts it when its measured size is small and
-    otherwise shuffles both sides, splitting skewed keys.
+    With group columns the per-group table is joined on the key. It is
+    broadcast when it has at most ``MAX_BROADCAST_GROUPS`` rows (counted
+    first; the table is derived from checkpointed summaries, so counting is
+    cheap); a larger table is joined by shuffling both sides, and adaptive
+    execution splits the partitions of hot groups.
     """
+    if not by and small:
+        # Both sides are small summaries: the one-row table is broadcast to
+        # a join on a constant group key instead of being read eagerly.
+        one = table.select(*columns).withColumn("_all", F.lit(0))
+        return df.withColumn("_all", F.lit(0)).join(F.broadcast(one), "_all", how).drop("_all")
     if not by:
         rows = table.select(*columns).take(2)
         if len(rows) > 1:
@@ -205,7 +216,13 @@ def _attach(df: DataFrame, table: DataFrame, by: Sequence[str], columns: Sequenc
         values = rows[0].asDict() if rows else {c: None for c in columns}
         types = dict(table.select(*columns).dtypes)
         return df.withColumns({c: F.lit(values[c]).cast(types[c]) for c in columns})
-    return df.join(table.select(*by, *columns), on=list(by), how=how)
+    side = table.select(*by, *columns)
+    if small:
+        # Summary joined to summary: adaptive execution picks the strategy.
+        return df.join(side, on=list(by), how=how)
+    if side.count() <= MAX_BROADCAST_GROUPS:
+        side = F.broadcast(side)
+    return df.join(side, on=list(by), how=how)
 
 
 def predict(df: DataFrame, model: DataFrame, by: Sequence[str] = (), x: str = S.YEAR,
@@ -255,7 +272,7 @@ def fallback_predict(df: DataFrame, y: str = S.REPORTED, factor: float = FALLBAC
 
 def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
                 train: str = "is_train", reg: float = REG_PARAM, l1_ratio: float = L1_RATIO,
-                factor: float = FALLBACK_FACTOR) -> DataFrame:
+                factor: float = FALLBACK_FACTOR, input_is_stored: bool = False) -> DataFrame:
     """Score every row of each group end to end, with the fallback.
 
     For each group (the whole input when ``by`` is empty): fit on the group's
@@ -265,9 +282,12 @@ def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str =
     the fallback ``factor * y`` with null metrics and method 'fallback'.
     Adds predicted_deaths, model_rmse, model_r2 and method to the input.
 
-    The rows are read twice: once for the per-year summaries the models are
-    built from, and once to score them.
+    The input is computed once and checkpointed (unless ``input_is_stored``
+    says the caller already persisted it); the per-year summaries the models
+    are built from and the scoring of every row both read that copy.
     """
+    if not input_is_stored:
+        df = materialize(df)
     models = group_models(df, by, x, y, train, reg, l1_ratio)
     carried = ("slope", "intercept", S.RMSE, S.R2, "usable")
     with_model = _attach(df, models, by, carried)

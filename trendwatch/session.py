@@ -84,7 +84,15 @@ def materialize(df):
     Used for small intermediate results (per-year summaries, fitted models)
     that several later steps read: they are written to the shared checkpoint
     folder, so later steps neither recompute the input nor depend on
-    executor-local state.
+    executor-local state. The result is persisted while the checkpoint is
+    written, so the input is computed once rather than once for the count
+    and again for the checkpoint files.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

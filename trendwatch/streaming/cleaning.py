@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trendwatch import schema as S
 
 from trendwatch.operators import messages as M
+from trendwatch.sources.feed import spread
 from trendwatch.streaming.tables import write_batch_partition
 
 
 def clean_micro_batch(records: DataFrame, batch_id: int, observations_path: str,
                       quarantine_path: str) -> None:
     """Decode one micro-batch and write both sides as the batch's partitions."""
-    decoded = M.decode_messages(records).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = M.decode_messages(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch_partition(M.valid_observations(decoded), observations_path, batch_id)
         write_batch_partition(M.rejected_records(decoded), quarantine_path, batch_id)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendwatch.operators import messages as M
 from trendwatch.operators import observations as O
+from trendwatch.sources.feed import spread
 from trendwatch.streaming.tables import VersionedTable
 
 
@@ -28,7 +29,7 @@ def start_latest_stream(records: DataFrame, table_root: str, checkpoint: str,
     table = VersionedTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_chunk(table, M.valid_observations(M.decode_messages(batch)), batch_id)
+        upsert_chunk(table, M.valid_observations(M.decode_messages(spread(batch))), batch_id)
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendwatch import schema as S
 from trendwatch.operators import messages as M
 from trendwatch.operators import model as ML
+from trendwatch.sources.feed import spread
 from trendwatch.sources.store import STORE_COLUMNS
 from trendwatch.streaming.tables import write_batch_partition
 
@@ -24,16 +25,14 @@ from trendwatch.streaming.tables import write_batch_partition
 def score_micro_batch(records: DataFrame, batch_id: int, store_path: str,
                       quarantine_path: str | None = None) -> None:
     """Process one micro-batch of topic records (the ``foreachBatch`` body)."""
-    decoded = M.decode_messages(records).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = M.decode_messages(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            rejected = M.rejected_records(decoded)
-            if not rejected.isEmpty():
-                write_batch_partition(rejected, quarantine_path, batch_id)
+            write_batch_partition(M.rejected_records(decoded), quarantine_path, batch_id)
         valid = M.valid_observations(decoded)
         if valid.isEmpty():
             return
-        scored = ML.score_batch(ML.with_split(valid))
+        scored = ML.score_batch(ML.with_split(valid), input_is_stored=True)
         rows = scored.withColumn(S.CREATED_AT, F.current_timestamp()).withColumn(
             S.BATCH_ID, F.lit(int(batch_id)).cast("bigint"))
         write_batch_partition(rows.select(*[c for c in STORE_COLUMNS if c != S.BATCH_ID]),
