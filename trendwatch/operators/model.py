@@ -42,6 +42,13 @@ FALLBACK = "fallback"
 MAX_BROADCAST_GROUPS = 1_000_000
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] = (S.YEAR,), out: str = "features") -> DataFrame:
+    """Add an MLlib feature vector of ``cols``, for use with MLlib estimators."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
 def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT,
                entity: str = S.ENTITY, year: str = S.YEAR, out: str = "is_train") -> DataFrame:
     """Add the seeded, partition-independent train/test flag."""

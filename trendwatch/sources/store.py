@@ -34,11 +34,10 @@ def report_rows_from_current(current: DataFrame) -> DataFrame:
 def conform_legacy(legacy: DataFrame, keep_id: bool = True) -> DataFrame:
     """Bring older-layout rows into the current layout, both metrics 0.0."""
     ids = ["id"] if keep_id and "id" in legacy.columns else []
-    cols = [c for c in (S.ENTITY, S.CODE, S.YEAR, S.REPORTED, S.PREDICTED, S.CREATED_AT)]
-    out = legacy.select(*ids, *cols)
-    for metric in (S.RMSE, S.R2):
-        out = out.withColumn(metric, F.col(metric) if metric in legacy.columns else F.lit(0.0))
-    return out
+    cols = [S.ENTITY, S.CODE, S.YEAR, S.REPORTED, S.PREDICTED, S.CREATED_AT]
+    present = {c.lower() for c in legacy.columns}
+    metrics = [(F.col(m) if m in present else F.lit(0.0)).alias(m) for m in (S.RMSE, S.R2)]
+    return legacy.select(*ids, *cols, *metrics)
 
 
 def report_rows(current: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
@@ -88,5 +87,23 @@ def write_jdbc(scored: DataFrame, url: str, table: str, properties: dict[str, st
     JDBC appends cannot replace a batch, so this sink is at-least-once; the
     ``batch_id`` column lets readers drop a batch that was written twice.
     """
-    rows = scored.withColumn(S.CREATED_AT, F.current_timestamp()).select(*STORE_COLUMNS)
+    finite = {m: F.when(F.col(m).isNotNull() & ~F.isnan(m) & (F.abs(m) != F.lit(float("inf"))), F.col(m))
+              for m in (S.RMSE, S.R2)}
+    # SQL databases store no NaN or infinity; such metrics are stored as NULL.
+    rows = scored.withColumns(finite).withColumn(S.CREATED_AT, F.current_timestamp()).select(*STORE_COLUMNS)
     rows.write.mode("append").jdbc(url, table, properties=properties)
+
+
+def read_jdbc_store(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    lower_year: int = 1800, upper_year: int = 2100,
+                    num_partitions: int = 16) -> DataFrame:
+    """Read a JDBC prediction table as report rows, in parallel by year.
+
+    The table is read in ``num_partitions`` year ranges (one query each); the
+    metric columns may be absent (older layout) and are then read as 0.
+    Unusable metric values (null, NaN, infinite) are read as 0.
+    """
+    raw = spark.read.jdbc(url, table, column=S.YEAR, lowerBound=lower_year, upperBound=upper_year,
+                          numPartitions=num_partitions, properties=properties)
+    conformed = conform_legacy(raw, keep_id=False)
+    return report_rows_from_current(conformed.select(*S.REPORT_COLUMNS))
