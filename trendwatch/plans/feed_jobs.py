@@ -17,6 +17,8 @@ from trendwatch.operators import observations as O
 from trendwatch.operators import reports as R
 from trendwatch.sources.feed import read_topic_dump
 from trendwatch.session import work_dir
+from trendwatch.streaming.latest import upsert_chunk
+from trendwatch.streaming.tables import VersionedTable
 from trendwatch.sources.tables import table_path
 
 FEED = "feed_messages"
@@ -172,11 +174,24 @@ def compare_pooled_vs_entity_models(spark: SparkSession, tables_dir: str) -> Dat
                     "pooled_rmse", "entity_rmse"))
 
 
-def merge_latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest report per (entity, code, year) over the whole topic."""
+def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest report per (entity, code, year) over the whole topic (lazy)."""
     return O.latest_observations(valid_feed(spark, tables_dir))
 
 
+def merge_latest_observations(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Upsert the topic's valid reports into a current-observations table.
+
+    The table keeps, per (entity, code, year), the latest report. The feed is
+    upserted as one chunk into the next version of the table at
+    ``table_root`` (a fresh folder by default) and returned as stored.
+    """
+    table = VersionedTable(spark, table_root or work_dir(spark, "current-observations"))
+    versions = table.versions()
+    upsert_chunk(table, valid_feed(spark, tables_dir), (versions[-1] + 1) if versions else 0)
+    return table.read().select(*O.LATEST_COLUMNS)
+
+
 def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each area-year was reported and how its count was revised."""
     return O.revision_summary(valid_feed(spark, tables_dir))
