@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
 
 from trendwatch import schema as S
 from trendwatch.operators import reports as R

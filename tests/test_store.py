@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from trendwatch import schema as S
 from trendwatch.sources import store as ST

@@ -13,9 +13,7 @@ tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trendwatch import schema as S
 from trendwatch.operators import observations as O
 from trendwatch.operators import reports as R
 from trendwatch.operators import scope as SC

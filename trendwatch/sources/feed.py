@@ -51,10 +51,13 @@ def spread(df: DataFrame) -> DataFrame:
     few splits; a round-robin repartition then lets every core decode. Large
     inputs already have at least one split per core and are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
