@@ -223,3 +223,21 @@ def test_compare_pooled_vs_entity(spark, folder):
             ermse = math.sqrt(sum((y - p) ** 2 for y, p in zip(ys, ps)) / len(rows))
         want.append((e, len(rows), prmse, ermse))
     assert_same(spark_rows(FJ.compare_pooled_vs_entity_models(spark, folder)), normalise(want))
+
+
+def test_feed_latency_summary(spark, folder):
+    import datetime as dt
+    days = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in _records(folder):
+        d = brute.decode(r["value"])
+        ts = r["broker_ts"].astimezone(dt.timezone.utc)
+        row = days[ts.date()]
+        row[0] += 1
+        if d["reason"] is None:
+            row[1] += 1
+            if d["sent_at"] is not None:
+                row[2] += 1
+                lag = (ts.replace(tzinfo=None) - d["sent_at"]).total_seconds()
+                row[3] += lag > 3600
+    got = {r.broker_day: (r.messages, r.valid, r.timed, r.late) for r in FJ.feed_latency_summary(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in days.items()}

@@ -205,3 +205,32 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas sending the most valid messages, from a mergeable frequency sketch."""
     return O.approx_top_senders(valid_feed(spark, tables_dir))
+
+
+#: A valid message counts as late when its send time lies more than this many
+#: seconds before the broker accepted it.
+LATE_AFTER_SECONDS = 3600
+
+
+def feed_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay of report messages per broker day (UTC).
+
+    For each day: all records, valid observations, valid observations with a
+    send time, those arriving more than an hour after they were sent, and the
+    approximate median and 95th percentile of the delay in seconds. Naive send
+    times are read in the session time zone (UTC by default).
+    """
+    decoded = decoded_feed(spark, tables_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("broker_ts") / F.lit(86400)).cast("int"))
+    valid = F.col("reason").isNull()
+    lag = F.when(valid & F.col("sent_at").isNotNull(),
+                 (F.unix_micros("broker_ts") - F.unix_micros(F.col("sent_at").cast("timestamp")))
+                 / F.lit(1_000_000.0))
+    return (decoded.groupBy(day.alias("broker_day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(valid, 1)).alias("valid"),
+        F.count(lag).alias("timed"),
+        F.count(F.when(lag > LATE_AFTER_SECONDS, 1)).alias("late"),
+        F.percentile_approx(lag, 0.5, 10000).alias("lag_p50_seconds"),
+        F.percentile_approx(lag, 0.95, 10000).alias("lag_p95_seconds"),
+    ))
