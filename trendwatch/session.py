@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,13 +68,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (sized for the data on a cluster)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one run of a job.
+
+    Nothing is created; the job that writes there creates the folder.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwatch import schema as S
+from trendwatch.session import shuffle_partitions
 
 STORE_COLUMNS = ("msg_id", S.ENTITY, S.CODE, S.YEAR, S.REPORTED, S.PREDICTED, S.RMSE, S.R2,
                  S.METHOD, S.BATCH_ID, S.CREATED_AT)
@@ -48,15 +49,23 @@ def report_rows(current: DataFrame, legacy: DataFrame | None = None) -> DataFram
     return rows.select(*S.REPORT_COLUMNS)
 
 
-def write_batches(scored: DataFrame, store_path: str, created_at: Column | None = None) -> None:
+def write_batches(scored: DataFrame, store_path: str, created_at: Column | None = None,
+                  group_by_batch: bool = True) -> None:
     """Write scored rows to the store, one partition per ``batch_id``.
 
     Only the batches present in ``scored`` are replaced (dynamic partition
     overwrite); other batches stay untouched. ``created_at`` defaults to the
-    write time.
+    write time. With ``group_by_batch`` the rows are first range-partitioned
+    on ``batch_id`` so that a write of many batches produces about one file
+    per batch instead of one per task and batch; a single micro-batch should
+    be written without it, so that its rows stay spread over all tasks.
     """
     stamp = created_at if created_at is not None else F.current_timestamp()
     rows = scored.withColumn(S.CREATED_AT, stamp).select(*STORE_COLUMNS)
+    if group_by_batch:
+        # An explicit count keeps adaptive execution from merging small
+        # inputs into one task that would write every batch's file in turn.
+        rows = rows.repartitionByRange(shuffle_partitions(scored.sparkSession), S.BATCH_ID)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(S.BATCH_ID).parquet(store_path))
 
