@@ -120,3 +120,23 @@ def score(rows: list[dict]) -> dict:
 
     rmse, r2 = metrics([r["reported_deaths"] for r in test], [pred(r) for r in test])
     return {r["msg_id"]: (pred(r), rmse, r2, "model") for r in rows}
+
+
+CELL = re.compile(r"^[+-]?[0-9]+(\.0+)?$")
+
+
+def cell_int(text):
+    """A landed CSV cell as an int under the snapshot rules, else None."""
+    if text is None:
+        return None
+    t = text.strip()
+    if not CELL.match(t):
+        return None
+    v = int(t.split(".")[0])
+    return v if INT_MIN <= v <= INT_MAX else None
+
+
+def landed_valid(row) -> bool:
+    e, c = row["entity"], row["code"]
+    return (e is not None and len(e) <= 100 and c is not None and len(c) <= 10
+            and cell_int(row["year"]) is not None and cell_int(row["reported_deaths"]) is not None)
