@@ -1,8 +1,7 @@
 """The report as a whole: every dashboard output for one scope.
 
-The reference dashboard loads the whole store into one process and filters it
-there; here each output is a lazy DataFrame over the store, and only the
-requested results are computed.
+Each output is a lazy DataFrame over the store, so a report never loads the
+store into one process; only the outputs a caller asks for are computed.
 """
 
 from __future__ import annotations
