@@ -35,6 +35,8 @@ CASES = {
     "top_entity_share": RJ.TOP_ENTITY_SHARE_SQL,
     "most_accurate_entities": RJ.MOST_ACCURATE_ENTITIES_SQL,
     "model_quality_history": RJ.MODEL_QUALITY_HISTORY_SQL,
+    "ordered_predictions": RJ.ORDERED_PREDICTIONS_SQL,
+    "store_duplicate_batches": RJ.STORE_DUPLICATE_BATCHES_SQL,
 }
 
 

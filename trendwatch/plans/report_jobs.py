@@ -340,3 +340,29 @@ SELECT created_at, count(*) AS rows,
        count(model_rmse) = 0 AND count(model_r2) = 0 AS fallback
 FROM prediction_rows GROUP BY created_at
 """
+
+ORDERED_PREDICTIONS_SQL = REPORT_ROWS_SQL + """
+SELECT * FROM report ORDER BY entity NULLS LAST, year NULLS LAST
+"""
+
+# Each stored batch as the sorted list of its rows' text (null marked as \\N,
+# NaN as its text), so equal multisets give equal text.
+STORE_DUPLICATE_BATCHES_SQL = r"""
+WITH rows AS (
+  SELECT created_at,
+         concat_ws(chr(31),
+                   coalesce(entity, '\N'), coalesce(code, '\N'),
+                   coalesce(CAST(year AS VARCHAR), '\N'), coalesce(CAST(reported_deaths AS VARCHAR), '\N'),
+                   coalesce(CAST(predicted_deaths AS VARCHAR), '\N'), coalesce(CAST(model_rmse AS VARCHAR), '\N'),
+                   coalesce(CAST(model_r2 AS VARCHAR), '\N')) AS r
+  FROM prediction_rows
+),
+batches AS (
+  SELECT created_at, count(*) AS rows, string_agg(r, chr(30) ORDER BY r) AS content
+  FROM rows GROUP BY created_at
+)
+SELECT later.created_at, min(earlier.created_at) AS first_created_at, later.rows
+FROM batches later JOIN batches earlier
+  ON later.content = earlier.content AND earlier.created_at < later.created_at
+GROUP BY later.created_at, later.rows
+"""
