@@ -93,3 +93,13 @@ def test_holdout_metrics_by_group(spark):
     assert math.isclose(got["A"].model_rmse, 2.0)
     assert math.isclose(got["A"].model_r2, 1 - 8 / 50)
     assert got["B"].test_rows == 1 and got["B"].model_r2 is None and got["B"].model_rmse == 0.0
+
+
+def test_compare_without_any_training_rows(spark):
+    from trendwatch import schema as S
+    rows = _frame(spark, [(1, "A", 1990, 5, False), (2, "B", 1991, 7, False)])
+    stats = ML.year_stats(rows, by=(S.ENTITY,))
+    pooled = ML.fit_from_stats(ML.combine_stats(stats))
+    got = {r.entity: r for r in ML.models_from_stats(stats, by=(S.ENTITY,), line_by=pooled).collect()}
+    assert set(got) == {"A", "B"}
+    assert all(r.model_rmse is None and r.test_rows == 1 for r in got.values())

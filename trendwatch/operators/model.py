@@ -9,12 +9,13 @@ in population moments of the training rows::
                 / (stddev_pop(x) * (1 + reg * (1 - l1_ratio) / stddev_pop(y)))
     intercept = avg(y) - slope * avg(x)
 
-so a fit is one distributed aggregate (partial aggregation on every
-partition, a tiny final merge) instead of an iterative optimiser, and the
-same aggregate fits one model per group when ``by`` names group columns.
-With no group columns the model is a one-row aggregate that is applied to
-the rows through scalar subqueries; with group columns it is joined on the
-group key, and adaptive execution broadcasts it when it is small.
+so a fit is a distributed aggregate instead of an iterative optimiser. One
+pass over the rows builds per (group, year, side) summaries; every group's
+fit, its clipped test predictions and its hold-out errors follow exactly from
+those small summaries. With no group columns the fitted one-row model is read
+once and applied as literals, as an MLlib model's coefficients are; with
+group columns the model table is joined on the group key, broadcast when a
+row count shows it is small.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def models_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG
                             F.when(F.col("rows") > 0, intercept).alias("intercept"),
                             "rows", "test_rows", "_sst")
     scorer = fitted if line_by is None else _attach(fitted.drop("slope", "intercept"), line_by, (),
-                                                    ("slope", "intercept"), small=True)
+                                                    ("slope", "intercept"), how="left", small=True)
     test = stats.filter(~F.col("_train"))
     keyed = _attach(test, scorer.select(*by, "slope", "intercept"), by, ("slope", "intercept"),
                     small=True)
