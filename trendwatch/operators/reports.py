@@ -223,8 +223,14 @@ def last_updated(df: DataFrame) -> DataFrame:
 
 
 def ordered_predictions(df: DataFrame) -> DataFrame:
-    """Rows sorted by entity, then year, nulls last."""
-    return df.orderBy(F.asc_nulls_last(S.ENTITY), F.asc_nulls_last(S.YEAR))
+    """Rows sorted by entity, then year, nulls last.
+
+    Rows equal in both keys have no required order; a hash of the whole row
+    breaks the tie, so that range partitioning can split an (entity, year)
+    holding a large share of the rows over several tasks.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.orderBy(F.asc_nulls_last(S.ENTITY), F.asc_nulls_last(S.YEAR), tie)
 
 
 def actual_vs_predicted(df: DataFrame, ids: tuple[str, ...] = (S.ENTITY, S.CODE, S.YEAR)) -> DataFrame:
