@@ -146,3 +146,17 @@ def test_upsert_order_and_repeats_do_not_matter(spark, records):
     want = spark_rows(O.latest_observations(valid))
     for table in (once, reverse, again):
         assert_same(spark_rows(table.select(*O.LATEST_COLUMNS)), want)
+
+
+def test_scoring_stream_from_kafka_shaped_rows(spark, records, scratch):
+    from trendwatch.sources.feed import from_kafka_rows
+    src, store, ckpt = (os.path.join(scratch, n) for n in ("kafka", "store", "ckpt"))
+    kafka = records.select(F.col("msg_key").alias("key"), "value", "topic", "partition", "offset",
+                           F.col("broker_ts").alias("timestamp"), F.lit(0).alias("timestampType"))
+    kafka.repartition(3).write.parquet(src)
+    stream = from_kafka_rows(spark.readStream.schema(kafka.schema).option("maxFilesPerTrigger", 1).parquet(src))
+    _run(start_scoring_stream(stream, store, ckpt, available_now=True))
+    stored = read_store(spark, store)
+    valid = M.valid_observations(M.decode_messages(records))
+    assert stored.count() == valid.count()
+    assert stored.join(valid, "msg_id", "left_anti").count() == 0
