@@ -152,13 +152,17 @@ def models_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG
 
 def group_models(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
                  train: str = "is_train", reg: float = REG_PARAM,
-                 l1_ratio: float = L1_RATIO) -> DataFrame:
+                 l1_ratio: float = L1_RATIO, input_in_memory: bool = False) -> DataFrame:
     """Fit and evaluate one trend per group in a single pass over ``df``.
 
     The per-year summaries are checkpointed, so the rows are read once here;
-    the models derived from them are small and cheap to recompute.
+    the models derived from them are small and cheap to recompute. When
+    ``df`` is already held in memory the summaries are recomputed from it
+    instead of being written out.
     """
-    stats = materialize(year_stats(df, by, x, y, train))
+    stats = year_stats(df, by, x, y, train)
+    if not input_in_memory:
+        stats = materialize(stats)
     return models_from_stats(stats, by, reg, l1_ratio)
 
 
@@ -291,12 +295,12 @@ def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str =
     Adds predicted_deaths, model_rmse, model_r2 and method to the input.
 
     The input is computed once and checkpointed (unless ``input_is_stored``
-    says the caller already persisted it); the per-year summaries the models
-    are built from and the scoring of every row both read that copy.
+    says the caller already persisted it in memory); the per-year summaries
+    the models are built from and the scoring of every row both read that copy.
     """
     if not input_is_stored:
         df = materialize(df)
-    models = group_models(df, by, x, y, train, reg, l1_ratio)
+    models = group_models(df, by, x, y, train, reg, l1_ratio, input_in_memory=input_is_stored)
     carried = ("slope", "intercept", S.RMSE, S.R2, "usable")
     with_model = _attach(df, models, by, carried)
     usable = F.col("usable")
