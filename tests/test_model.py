@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from trendwatch.operators import model as ML
@@ -103,3 +104,20 @@ def test_compare_without_any_training_rows(spark):
     got = {r.entity: r for r in ML.models_from_stats(stats, by=(S.ENTITY,), line_by=pooled).collect()}
     assert set(got) == {"A", "B"}
     assert all(r.model_rmse is None and r.test_rows == 1 for r in got.values())
+
+
+def test_length_limits_of_valid_rows(spark):
+    import json
+
+    from trendwatch.operators import messages as M
+
+    def message(entity, code):
+        return json.dumps({"Entity": entity, "Code": code, "Year": 1990, "Reported cholera deaths": 1,
+                           "timestamp": "2026-05-01T00:00:00"}).encode()
+
+    rows = [(1, message("e" * 100, "c" * 10)), (2, message("e" * 101, "c")), (3, message("e", "c" * 11)),
+            (4, message("É" * 100, "")), (5, b'{"Entity": "A", "Code": "B", "Year": 1e3, "Reported cholera deaths": "7"}')]
+    df = spark.createDataFrame(rows, "msg_id bigint, value binary").withColumn("broker_ts", F.current_timestamp())
+    got = {r.msg_id: r for r in M.decode_messages(df).collect()}
+    assert [got[i].reason for i in range(1, 6)] == [None, "entity", "code", None, None]
+    assert (got[5].year, got[5].reported_deaths, got[5].sent_at) == (1000, 7, None)

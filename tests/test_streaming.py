@@ -160,3 +160,15 @@ def test_scoring_stream_from_kafka_shaped_rows(spark, records, scratch):
     valid = M.valid_observations(M.decode_messages(records))
     assert stored.count() == valid.count()
     assert stored.join(valid, "msg_id", "left_anti").count() == 0
+
+
+def test_failed_store_write_fails_the_stream(spark, records, scratch):
+    topic, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    _append(records, topic, files=1)
+    blocker = os.path.join(scratch, "store-is-a-file")
+    with open(blocker, "w") as fh:
+        fh.write("not a folder")
+    query = start_scoring_stream(read_topic_stream(spark, topic, 1), blocker, ckpt, available_now=True)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert query.exception() is not None
