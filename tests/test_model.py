@@ -121,3 +121,11 @@ def test_length_limits_of_valid_rows(spark):
     got = {r.msg_id: r for r in M.decode_messages(df).collect()}
     assert [got[i].reason for i in range(1, 6)] == [None, "entity", "code", None, None]
     assert (got[5].year, got[5].reported_deaths, got[5].sent_at) == (1000, 7, None)
+
+
+def test_number_text_rules(spark):
+    from trendwatch.functions.parsing import json_number_whole_int
+    texts = ["12", " 12 ", "12.0", "1e3", "-4", "12.5", "12d", "0x1F", "NaN", "Infinity", "3000000000", "", None, "+7"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(json_number_whole_int(F.col("t"))).collect()]
+    assert got == [12, 12, 12, 1000, -4, None, None, None, None, None, None, None, None, None]

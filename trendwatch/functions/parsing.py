@@ -11,6 +11,10 @@ INT_MAX = 2147483647
 # A naive ISO-8601 send time with an optional fraction of up to 6 digits.
 ISO_NAIVE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
+# The text of a JSON number (surrounding white space allowed); text such as
+# "12d" or "0x1F", which a plain cast to double would also accept, is not one.
+NUMBER_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
 # A whole number as a CSV cell: optional sign, digits, optional zero fraction.
 WHOLE_CELL_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 
@@ -27,7 +31,7 @@ def json_number_whole_int(text: Column) -> Column:
     ``text`` is the field as JSON text (numbers keep their literal form).
     NaN, infinities, fractions and values outside the 32-bit range give null.
     """
-    number = text.try_cast("double")
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     whole = (~F.isnan(number)) & (number == F.floor(number)) & number.between(INT_MIN, INT_MAX)
     return F.when(whole, number.cast("int"))
 
