@@ -185,7 +185,8 @@ WITH report AS (
          CASE WHEN model_r2 IS NULL OR isnan(model_r2) OR isinf(model_r2) THEN 0.0 ELSE model_r2 END AS model_r2
   FROM prediction_rows
   UNION ALL
-  SELECT entity, code, year, reported_deaths, predicted_deaths, created_at, 0.0, 0.0
+  SELECT entity, code, year, reported_deaths, predicted_deaths, created_at,
+         CAST(0.0 AS DOUBLE), CAST(0.0 AS DOUBLE)
   FROM legacy_predictions
 ),
 scoped AS (
@@ -197,7 +198,7 @@ LOAD_PREDICTION_STORE_SQL = REPORT_ROWS_SQL + "SELECT * FROM report"
 
 CONFORM_LEGACY_PREDICTIONS_SQL = """
 SELECT id, entity, code, year, reported_deaths, predicted_deaths, created_at,
-       0.0 AS model_rmse, 0.0 AS model_r2
+       CAST(0.0 AS DOUBLE) AS model_rmse, CAST(0.0 AS DOUBLE) AS model_r2
 FROM legacy_predictions
 """
 
