@@ -241,3 +241,14 @@ def test_feed_latency_summary(spark, folder):
                 row[3] += lag > 3600
     got = {r.broker_day: (r.messages, r.valid, r.timed, r.late) for r in FJ.feed_latency_summary(spark, folder).collect()}
     assert got == {k: tuple(v) for k, v in days.items()}
+
+
+def test_score_feed_by_broker_day(spark, folder):
+    groups = collections.defaultdict(list)
+    for v in _valid(folder):
+        groups[int(v["broker_ts"].timestamp() // 86400)].append(v)
+    df = FJ.score_feed_by_broker_day(spark, folder)
+    _check_scores(df, _expected_scores(groups))
+    import datetime as dt
+    for r in df.select("batch_day").distinct().collect():
+        assert (r.batch_day - dt.date(1970, 1, 1)).days in groups

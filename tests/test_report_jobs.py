@@ -36,6 +36,7 @@ CASES = {
     "most_accurate_entities": RJ.MOST_ACCURATE_ENTITIES_SQL,
     "model_quality_history": RJ.MODEL_QUALITY_HISTORY_SQL,
     "ordered_predictions": RJ.ORDERED_PREDICTIONS_SQL,
+    "model_quality_by_entity_history": RJ.MODEL_QUALITY_BY_ENTITY_HISTORY_SQL,
     "store_duplicate_batches": RJ.STORE_DUPLICATE_BATCHES_SQL,
 }
 

@@ -153,3 +153,20 @@ def model_quality_history(stored: DataFrame, batch: str = S.CREATED_AT) -> DataF
         F.max(S.R2).alias(S.R2),
         ((F.count(S.RMSE) == 0) & (F.count(S.R2) == 0)).alias("fallback"),
     )
+
+
+def model_quality_by_entity(stored: DataFrame, batch: str = S.CREATED_AT) -> DataFrame:
+    """One line per stored batch and area: rows and the stored metrics.
+
+    Shows which areas a batch's rows (and so its error) come from. Metrics
+    are taken as stored, the largest value when rows disagree (NaN above
+    every number); rows without an area are left out.
+    """
+    named = stored.filter(F.col(S.ENTITY).isNotNull())
+    return named.groupBy(batch, S.ENTITY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(S.RMSE).alias(S.RMSE),
+        F.max(S.R2).alias(S.R2),
+        F.sum(S.REPORTED).cast("bigint").alias("reported"),
+        F.sum(S.PREDICTED).alias("predicted"),
+    )

@@ -128,15 +128,22 @@ def score_feed_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.score_batch(split_feed(spark, tables_dir), by=(S.ENTITY,)).select(*SCORED_COLUMNS)
 
 
-def with_batch_hour(df: DataFrame) -> DataFrame:
-    """Add ``batch_hour`` (broker time truncated to the UTC hour) and ``batch_id``.
+def with_batch_window(df: DataFrame, seconds: int, start_col: str) -> DataFrame:
+    """Add ``batch_id`` (whole ``seconds``-long windows since 1970-01-01 UTC of
+    the broker time) and the window's start as ``start_col``.
 
-    The hour is computed from epoch microseconds, so it does not depend on the
-    session time zone; ``batch_id`` counts whole hours since 1970-01-01 UTC.
+    Computed from epoch microseconds, so it does not depend on the session
+    time zone.
     """
-    hours = F.floor(F.unix_micros(F.col("broker_ts")) / F.lit(3_600_000_000)).cast("bigint")
-    return df.withColumns({"batch_id": hours,
-                           "batch_hour": F.timestamp_seconds(hours * F.lit(3600))})
+    ids = F.floor(F.unix_micros(F.col("broker_ts")) / F.lit(seconds * 1_000_000)).cast("bigint")
+    return df.withColumns({"batch_id": ids,
+                           start_col: F.timestamp_seconds(ids * F.lit(seconds))})
+
+
+def with_batch_hour(df: DataFrame) -> DataFrame:
+    """Add ``batch_hour`` (broker time truncated to the UTC hour) and ``batch_id``
+    (whole hours since 1970-01-01 UTC)."""
+    return with_batch_window(df, 3600, "batch_hour")
 
 
 def score_feed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +158,18 @@ def score_feed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_feed_hourly(spark, tables_dir).drop("batch_id")
 
 
+def score_feed_by_broker_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the topic as one micro-batch per broker day (UTC).
+
+    The same scoring as the hourly replay with batches 24 times larger, to
+    compare hold-out quality against batch size.
+    """
+    rows = with_batch_window(split_feed(spark, tables_dir), 86400, "batch_start")
+    scored = ML.score_batch(rows, by=("batch_id",))
+    return scored.select("msg_id", F.date_from_unix_date(F.col("batch_id").cast("int")).alias("batch_day"),
+                         *SCORED_COLUMNS[1:])
+
+
 def trend_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly reported totals against the pooled trend, smoothed over five rows."""
     scored = ML.score_batch(split_feed(spark, tables_dir))

@@ -172,6 +172,11 @@ def model_quality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.model_quality_history(read_table(spark, tables_dir, CURRENT))
 
 
+def model_quality_by_entity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored batch and area: rows, stored metrics, reported and predicted sums."""
+    return O.model_quality_by_entity(read_table(spark, tables_dir, CURRENT))
+
+
 def store_duplicate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored batches that repeat an earlier batch row for row."""
     return O.store_duplicate_batches(read_table(spark, tables_dir, CURRENT))
@@ -367,3 +372,9 @@ FROM batches later JOIN batches earlier
   ON later.content = earlier.content AND earlier.created_at < later.created_at
 GROUP BY later.created_at, later.rows
 """
+
+MODEL_QUALITY_BY_ENTITY_HISTORY_SQL = """
+SELECT created_at, entity, count(*) AS rows, max(model_rmse) AS model_rmse, max(model_r2) AS model_r2,
+       CAST(sum(reported_deaths) AS BIGINT) AS reported, sum(predicted_deaths) AS predicted
+FROM prediction_rows WHERE entity IS NOT NULL GROUP BY created_at, entity
+"""
