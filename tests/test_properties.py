@@ -12,6 +12,7 @@ from trendwatch.operators import model as ML
 from trendwatch.operators import reports as R
 from trendwatch.operators import scope as SC
 
+# Generated, made-up report rows, including nulls, negatives and non-finite metrics.
 names = st.sampled_from(["A", "a", "A ", "Éllo", "B, North", None])
 metric = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=32))
 report_row = st.tuples(

@@ -10,6 +10,7 @@ from trendwatch.operators import reports as R
 from trendwatch.operators import scope as SC
 from trendwatch.plans.dashboard import build_dashboard
 
+# Made-up rows for the test, with hand-computed results:
 # (entity, year, reported, predicted); both metrics null, read as 0.
 EXAMPLE = [("A", 1989, 100, 110.0), ("A", 1990, 50, 40.0), ("A", 1995, 0, 5.0),
            ("B", 1989, 10, 40.0), ("B", 2000, 20, 0.0), ("B", 2001, 30, 30.0), ("C", 2005, 0, 0.0)]

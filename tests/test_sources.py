@@ -11,6 +11,7 @@ from trendwatch.sources.feed import from_kafka_rows, read_topic_dump, spread, wr
 
 def test_kafka_rows_become_topic_records(spark):
     ts = dt.datetime(2026, 5, 1, 0, 0, 0)
+    # A made-up record in the layout of Spark's Kafka source.
     kafka = spark.createDataFrame(
         [(None, b'{"Entity": "A"}', "reports", 3, 17, ts, 0)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
