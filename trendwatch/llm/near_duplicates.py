@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwatch.llm.components import connected_components
@@ -29,6 +29,8 @@ GROUP_HASHES = 3
 HASHES = 2 * GROUPS * GROUP_HASHES
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (HASHES, 2), dtype=np.uint64) | np.uint64(1)
 SALTS = 16
+#: Share of equal MinHash values below which a pair is not compared in full: four deviations under the threshold.
+LEAST_AGREEMENT = 0.65
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,19 +91,74 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose MinHash values agree often enough to be worth the full comparison."""
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, HASHES)
+                       for side in ("left", "right"))
+        yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Pairs (a, b) with a value of each side, ``left`` and ``right``."""
+    left = values.select(F.col("doc_id").alias("a"), F.col(name).alias("left"))
+    right = values.select(F.col("doc_id").alias("b"), F.col(name).alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+
+
+def _linked(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough on their full shingle sets."""
-    pairs = stored(pairs.distinct(), "pairs")
+    pairs = stored(_with_both(pairs.distinct(), sketches, "sketch").mapInArrow(_promising, "a long, b long"), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(documents.join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                  .mapInArrow(_similar, "a long, b long"), "similar")
+    return stored(_with_both(pairs, sets, "shingles").mapInArrow(_similar, "a long, b long"), "similar")
+
 
+def _pair(other: str) -> list[Column]:
+    return [F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")]
 
-def _size_fits(a: str, b: str) -> str:
+
+def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Components of the representatives' links: (id, component) of every linked one.
+
+    First each member of a bucket of equal keys is compared with the bucket's
+    smallest id. Then, round after round, members are put in a new random order
+    and compared with the two before them, where these are still in another
+    component, until a round finds no new link. Every round makes at most two
+    pairs per member, however large a bucket is, and similar documents meet in
+    some thirty buckets each round.
+    """
+    sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
+    keys = sketches.mapInArrow(_table_keys, "key long, doc_id long, n_shingles long")
+    bucket = Window.partitionBy("key").orderBy("doc_id")
+    shared = stored(keys.select(
+        "key", "doc_id", "n_shingles", F.first("doc_id").over(bucket).alias("leader"),
+        F.first("n_shingles").over(bucket).alias("leader_size"), F.lead("doc_id").over(bucket).alias("following"))
+        .where("doc_id <> leader or following is not null").drop("following"), "buckets")
+    pairs = shared.where("doc_id <> leader").where(_sizes_fit("n_shingles", "leader_size")).select(*_pair("leader"))
+    components = connected_components(_linked(documents, sketches, pairs))
+    turn = 0
+    while True:
+        turn += 1
+        members = (shared.select("key", "doc_id", "n_shingles")
+                   .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .withColumn("component", F.coalesce("component", "doc_id")))
+        shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc_id", F.lit(turn)), "doc_id")
+        fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
+        before = F.array(F.lag(fields, 1).over(shuffled), F.lag(fields, 2).over(shuffled))
+        pairs = (members.withColumn("before", before)
+                 .select("doc_id", "n_shingles", "component", F.explode("before").alias("near"))
+                 .where("component <> near.component").where(_sizes_fit("n_shingles", "near.n_shingles"))
+                 .select("doc_id", "near.other").select(*_pair("other")))
+        found = _linked(documents, sketches, pairs)
+        if found.isEmpty():
+            return components
+        components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                          .union(found))
+
+
+def _sizes_fit(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
 
 
@@ -117,10 +174,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text") -> DataFrame
     nothing and is kept. Other columns are ignored.
 
     Equal sets are reduced to one representative first, however many copies
-    there are. In each bucket of equal keys the members are then compared with
-    one leader and one neighbour; members of a bucket that are still in
-    different components after that are compared with each other, so no
-    bucket is cut short and groups of similar texts cost no pairs of all members.
+    there are; only representatives are compared, see ``_links``.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     signatures = stored(documents.mapInArrow(
@@ -129,35 +183,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text") -> DataFrame
                      .groupBy("print_a", "print_b", "n_shingles")
                      .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"),
                           F.first("sketch").alias("sketch")), "classes")
-    keys = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch").mapInArrow(
-        _table_keys, "key long, doc_id long, n_shingles long")
-    bucket = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc_id"))
-    shared = stored(keys.select(
-        "key", "doc_id", "n_shingles",
-        F.first("doc_id").over(bucket).alias("leader"), F.first("n_shingles").over(bucket).alias("leader_size"),
-        F.lag("doc_id").over(bucket).alias("previous"), F.lag("n_shingles").over(bucket).alias("previous_size"),
-        F.lead("doc_id").over(bucket).alias("following"))
-        .where("previous is not null or following is not null").drop("following"), "buckets")
-    ordered = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
-    first_pairs = (shared.select("doc_id", "n_shingles", F.inline(F.array(
-        F.struct(F.col("leader").alias("other"), F.col("leader_size").alias("other_size")),
-        F.struct(F.col("previous").alias("other"), F.col("previous_size").alias("other_size")))))
-        .where("doc_id <> other").where(_size_fits("n_shingles", "other_size")).select(*ordered))
-    links = _linked(documents, first_pairs)
-    labels = connected_components(links)
-
-    members = stored(shared.select("key", "doc_id", "n_shingles")
-                     .join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")), "bucket-members")
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("key")
-    members = members.join(mixed, "key", "left_semi")
-    others = members.toDF("key", "other", "other_size", "other_component")
-    rest = (members.join(others, "key").where("component < other_component")
-            .where(_size_fits("n_shingles", "other_size")).select(*ordered)
-            .join(stored(first_pairs.distinct(), "compared"), ["a", "b"], "left_anti"))
-    labels = connected_components(links.union(_linked(documents, rest)))
-
+    labels = _links(documents, classes)
     moved = (classes.join(labels, classes["class_id"] == labels["id"], "left")
              .select("print_a", "print_b", "n_shingles", F.coalesce("component", "class_id").alias("component"),
                      "class_id", "copies")
