@@ -11,6 +11,8 @@ from trendwatch.llm.near_duplicates import near_duplicate_groups
 from trendwatch.llm.quality import quality_report
 from trendwatch.llm.sharding import contiguous_shards
 from trendwatch.llm.text import word_count
+from trendwatch.llm.tokens import decode_tokens, encode_documents, read_model
+from trendwatch.llm.toxicity import fit_classifier, toxicity_score
 from trendwatch.sources.tables import read_table
 
 
@@ -54,3 +56,26 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fingerprint of every document, compared with an edited text and with the next document."""
     return fingerprints_in_order(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document from a classifier that never saw a fifth of the labels.
+
+    Documents whose ``crc32(doc_id)`` is divisible by 5 are held out of training.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_classifier(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of every document, decoded again to see that its text comes back (``restored``)."""
+    model = read_model(model_file)
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    encoded = encode_documents(documents, model)
+    decoded = decode_tokens(spark, model, F.col("token_ids"))
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                          (F.xxhash64(decoded) == F.col("text_hash")).alias("restored"))
