@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendwatch.llm.fingerprints import fingerprints_in_order
 from trendwatch.llm.mixing import mix_sources
 from trendwatch.llm.near_duplicates import near_duplicate_groups
+from trendwatch.llm.personal_data import PATTERNS, count_of, personal_data_report, written
 from trendwatch.llm.quality import quality_report
 from trendwatch.llm.sharding import contiguous_shards
 from trendwatch.llm.text import word_count
@@ -79,3 +80,11 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_file: str | None
     decoded = decode_tokens(spark, model, F.col("token_ids"))
     return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.xxhash64(decoded) == F.col("text_hash")).alias("restored"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; places count code points, ends are exclusive."""
+    report = personal_data_report(read_table(spark, tables_dir, "documents"))
+    counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS]
+    return report.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
+                         written(F.col("spans")).alias("spans"))
