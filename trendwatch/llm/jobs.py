@@ -10,6 +10,7 @@ from trendwatch.llm.mixing import mix_sources
 from trendwatch.llm.near_duplicates import near_duplicate_groups
 from trendwatch.llm.personal_data import PATTERNS, count_of, personal_data_report, written
 from trendwatch.llm.quality import quality_report
+from trendwatch.llm.repeated_text import remove_repeated_text
 from trendwatch.llm.sharding import contiguous_shards
 from trendwatch.llm.text import word_count
 from trendwatch.llm.tokens import decode_tokens, encode_documents, read_model
@@ -88,3 +89,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS]
     return report.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
                          written(F.col("spans")).alias("spans"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return remove_repeated_text(read_table(spark, tables_dir, "documents"), with_text=False).drop("kept_text")
