@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwatch.llm.fingerprints import fingerprints_in_order
+from trendwatch.llm.licenses import find_licenses, sample_paragraphs, train_license_model
 from trendwatch.llm.mixing import mix_sources
 from trendwatch.llm.near_duplicates import near_duplicate_groups
 from trendwatch.llm.personal_data import PATTERNS, count_of, personal_data_report, written
@@ -94,3 +95,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
     return remove_repeated_text(read_table(spark, tables_dir, "documents"), with_text=False).drop("kept_text")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notice of every document, if it has one."""
+    documents = read_table(spark, tables_dir, "documents")
+    return find_licenses(documents, train_license_model(sample_paragraphs(documents)))
