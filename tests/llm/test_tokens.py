@@ -7,12 +7,13 @@ import sentencepiece
 
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.tokens import (
-    ESCAPES,
+    NO_PIECE,
     SCALE,
     SPACE,
     decode_tokens,
     edge_states,
     encode_documents,
+    escape,
     load_vocabulary,
     read_model,
     transfer_matrix,
@@ -26,7 +27,7 @@ def model():
 
 def total(vocabulary, ids):
     """Score of a segmentation; bytes count as unknown characters, by their first byte."""
-    value = {struct.unpack("i", found[1])[0]: found[0] for found in vocabulary.scores.values() if found}
+    value = {struct.unpack("i", found[1])[0]: found[0] for found in vocabulary.scores.values() if found != NO_PIECE}
     return sum(value.get(i, vocabulary.unknown if vocabulary.pieces[i][0] & 0xC0 != 0x80 else 0) for i in ids)
 
 
@@ -43,7 +44,7 @@ def unigram_model(vocabulary):
 
     bytes_, found = {i: b for b, i in enumerate(vocabulary.byte_ids)}, {}
     for piece, entry in vocabulary.scores.items():
-        if entry:
+        if entry != NO_PIECE:
             found[struct.unpack("i", entry[1])[0]] = (piece, entry[0] / SCALE)
     out = b""
     for i in range(len(vocabulary.pieces)):
@@ -62,7 +63,7 @@ def test_paths_are_as_good_as_the_library_finds(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=unigram_model(vocabulary))
     for _, text in corpus():
         if text and len(text) < 5000:
-            own = vocabulary.encode(SPACE + text.translate(ESCAPES)).tolist()
+            own = vocabulary.encode(SPACE + escape(text)).tolist()
             theirs = library.encode(text)
             assert vocabulary.decode(own) == text
             assert abs(total(vocabulary, own) - total(vocabulary, theirs)) <= 1e-4 * abs(total(vocabulary, own))
@@ -72,7 +73,7 @@ def test_paths_are_as_good_as_the_library_finds(model):
 def test_chunks_reach_the_score_of_the_whole(model, size):
     vocabulary = load_vocabulary(model)
     for text in ("internationalisation" * 6, "a b  c    d\n\n   the end of the world", "ééé naïve 😀😀 ▁ x" * 4, "x" * 90):
-        whole = SPACE + text.translate(ESCAPES)
+        whole = SPACE + escape(text)
         starts = range(0, len(whole), size)
         matrices = [transfer_matrix(vocabulary, whole[a : a + size], whole[a + size : a + size + vocabulary.longest - 1])
                     for a in starts]

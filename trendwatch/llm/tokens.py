@@ -30,55 +30,66 @@ KNOWN_WORDS = 300_000
 SPACE = "▁"
 #: Stands for a U+2581 of the text itself; a lone surrogate occurs in no valid text.
 LITERAL = "\ud800"
-ESCAPES = str.maketrans({" ": SPACE, SPACE: LITERAL})
 IMPOSSIBLE = -(1 << 60)
+#: Entry of a string that only begins some piece.
+NO_PIECE = (IMPOSSIBLE, b"")
 SCALE = 1 << 20
 UNKNOWN_PENALTY = 10
 #: Spaces before a word belong to it; no piece reaches past these units.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}\n{LITERAL}]+|{SPACE}+|[\n{LITERAL}]")
 
 
+def escape(text: str) -> str:
+    """Write spaces as the vocabulary does."""
+    return text.replace(SPACE, LITERAL).replace(" ", SPACE)
+
+
 @dataclass
 class Vocabulary:
     """Pieces of a SentencePiece model with whole-number scores, so that sums do not depend on their order."""
 
     pieces: list[bytes]
-    scores: dict[str, tuple[int, bytes] | None]
+    scores: dict[str, tuple[int, bytes]]
     byte_ids: list[int]
     longest: int
     unknown: int
     known: dict[str, bytes] = field(default_factory=dict, repr=False)
+    pool: np.ndarray | None = None
 
     def segment(self, unit: str) -> bytes:
         """Ids (int32 bytes) on the best path through ``unit``."""
-        best, back = self.paths(unit, 0, len(unit))
+        _, back = self.paths(unit, 0, len(unit))
         parts, at = [], len(unit)
         while at:
-            at, ids = back[at]
-            parts.append(ids)
+            piece = unit[back[at] : at]
+            score, ids = self.scores.get(piece, NO_PIECE)
+            parts.append(ids if score > IMPOSSIBLE else self.bytes_of(piece))
+            at = back[at]
         return b"".join(reversed(parts))
 
-    def paths(self, text: str, start: int, stop: int) -> tuple[list[int], list]:
-        """Best score from ``start`` to every position, by pieces that begin before ``stop``; and the last steps."""
-        best = [IMPOSSIBLE] * (len(text) + 1)
-        back: list = [None] * (len(text) + 1)
+    def paths(self, text: str, start: int, stop: int) -> tuple[list[int], list[int]]:
+        """Best score from ``start`` to every position, by pieces that begin before ``stop``; and the steps before."""
+        size = len(text)
+        best, back = [IMPOSSIBLE] * (size + 1), [0] * (size + 1)
         best[start] = 0
-        scores = self.scores
+        get = self.scores.get
         for i in range(start, stop):
             here = best[i]
             if here == IMPOSSIBLE:
                 continue
-            single = False
-            for j in range(i + 1, len(text) + 1):
-                found = scores.get(text[i:j], False)
-                if found is False:
+            j = i + 1
+            found = get(text[i:j])
+            if (found is None or found[0] == IMPOSSIBLE) and here + self.unknown > best[j]:
+                best[j], back[j] = here + self.unknown, i
+            while found is not None:
+                score = here + found[0]
+                if score > best[j]:
+                    best[j] = score
+                    back[j] = i
+                j += 1
+                if j > size:
                     break
-                if found is not None:
-                    single |= j == i + 1
-                    if here + found[0] > best[j]:
-                        best[j], back[j] = here + found[0], (i, found[1])
-            if not single and here + self.unknown > best[i + 1]:
-                best[i + 1], back[i + 1] = here + self.unknown, (i, self.bytes_of(text[i]))
+                found = get(text[i:j])
         return best, back
 
     def bytes_of(self, character: str) -> bytes:
@@ -95,9 +106,16 @@ class Vocabulary:
             known[unit] = self.segment(unit)
         return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text behind a document's ids, without the space put before it."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        if self.pool is None:
+            self.sizes = np.array([len(piece) for piece in self.pieces])
+            self.pool = np.frombuffer(b"".join(self.pieces), np.uint8)
+            self.starts = np.cumsum(self.sizes) - self.sizes
+        ids = np.asarray(ids, np.int64)
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.pool[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")[1:]
 
 
 def load_vocabulary(model: bytes) -> Vocabulary:
@@ -114,7 +132,7 @@ def load_vocabulary(model: bytes) -> Vocabulary:
                                               or processor.is_byte(i) or processor.is_unused(i))]
     ranks = all(float(processor.get_score(i)).is_integer() for i in normal)
     total = log(log(count) + 0.5772)
-    scores: dict[str, tuple[int, bytes] | None] = {}
+    scores: dict[str, tuple[int, bytes]] = {}
     pieces, byte_ids, longest = [b""] * count, [0] * 256, 1
     for i in range(count):
         piece = processor.id_to_piece(i)
@@ -130,8 +148,8 @@ def load_vocabulary(model: bytes) -> Vocabulary:
         scores[piece] = (round(value * SCALE), np.array([i], np.int32).tobytes())
         longest = max(longest, len(piece))
         for end in range(1, len(piece)):
-            scores.setdefault(piece[:end], None)
-    lowest = min(found[0] for found in scores.values() if found)
+            scores.setdefault(piece[:end], NO_PIECE)
+    lowest = min(found[0] for found in scores.values() if found != NO_PIECE)
     return Vocabulary(pieces, scores, byte_ids, longest, lowest - UNKNOWN_PENALTY * SCALE)
 
 
@@ -213,7 +231,7 @@ def encode_documents(documents: DataFrame, model: bytes, text: str = "text", chu
 
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared.value)
-        return _lists([vocabulary.encode(SPACE + text.translate(ESCAPES)) if text else np.zeros(0, np.int32)
+        return _lists([vocabulary.encode(SPACE + escape(text)) if text else np.zeros(0, np.int32)
                        for text in texts.to_pylist()])
 
     short = texts.where(F.length("text") <= chunk).select("row", F.arrow_udf(encode, "array<int>")("text").alias("token_ids"))
@@ -233,12 +251,12 @@ def encode_documents(documents: DataFrame, model: bytes, text: str = "text", chu
                     names=["number", "part", "text", "ahead"])
 
     def escaped(row: dict) -> str:
-        return SPACE * (row["part"] == 0) + row["text"].translate(ESCAPES)
+        return SPACE * (row["part"] == 0) + escape(row["text"])
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            rows = [transfer_matrix(vocabulary, escaped(row), row["ahead"].translate(ESCAPES)).tobytes()
+            rows = [transfer_matrix(vocabulary, escaped(row), escape(row["ahead"])).tobytes()
                     for row in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("part"), pa.array(rows, pa.binary())],
                                              names=["number", "part", "matrix"])
@@ -266,7 +284,7 @@ def encode_documents(documents: DataFrame, model: bytes, text: str = "text", chu
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            ids = [vocabulary.encode((escaped(row) + row["ahead"][: row["leave"]].translate(ESCAPES))[row["enter"] :])
+            ids = [vocabulary.encode((escaped(row) + escape(row["ahead"][: row["leave"]]))[row["enter"] :])
                    for row in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("part"), _lists(ids)],
                                              names=["number", "part", "ids"])
@@ -288,6 +306,8 @@ def decode_tokens(spark, model: bytes, ids: Column) -> Column:
 
     def decode(ids: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared.value)
-        return pa.array([None if row is None else vocabulary.decode(row) for row in ids.to_pylist()], pa.string())
+        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([vocabulary.decode(values[a:b]) if valid else None for a, b, valid in zip(
+            offsets[:-1], offsets[1:], ids.is_valid().to_pylist(), strict=True)], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
