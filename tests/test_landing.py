@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import pathlib
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +130,13 @@ def test_replay_publishes_each_file_once(spark, cells, scratch):
     q2 = start_replay(spark, root, out, ckpt, files_per_trigger=1)
     q2.awaitTermination()
     assert read_replayed(spark, out).count() == 8
+    # A backfilled copy that keeps its old modification time is published too.
+    landed = next(p for p in pathlib.Path(root).rglob("part-*.csv") if "b.csv.bak" not in str(p) and "notes" not in str(p))
+    late = landed.with_name("part-backfill.csv")
+    shutil.copy(landed, late)
+    os.utime(late, (landed.stat().st_mtime - 10 * 86_400,) * 2)
+    start_replay(spark, root, out, ckpt, files_per_trigger=1).awaitTermination()
+    assert read_replayed(spark, out).count() > 8
 
 
 def test_message_encoding_is_valid_json(spark):

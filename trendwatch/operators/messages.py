@@ -67,11 +67,15 @@ def decode_messages(records: DataFrame, value_col: str = "value",
     value = F.col(value_col)
     text = F.col("_text")
     with_text = records.select(*keep, value_col, value.cast("string").alias("_text"), *trailing)
-    parsed = F.from_json(text, S.WIRE_PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # Read as an array that must hold one object: text after the object then counts as a second element or an error.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{S.WIRE_PARSE_SCHEMA}>>",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                          "allowSingleQuotes": "false"})
     bad_bytes = (value.isNull() | ~F.is_valid_utf8(value)
                  | ~text.rlike(r"\}\s*$"))
-    staged = with_text.select(*keep, bad_bytes.alias("_bad_bytes"), parsed.alias("_m"), *trailing)
+    staged = with_text.select(*keep, bad_bytes.alias("_bad_bytes"), parsed.alias("_all"), *trailing)
+    staged = staged.select(*keep, (F.col("_bad_bytes") | (F.size("_all") != 1)).alias("_bad_bytes"),
+                           F.get("_all", F.lit(0)).alias("_m"), *trailing)
     malformed = (F.col("_bad_bytes") | F.col("_m").isNull()
                  | F.col("_m._corrupt_record").isNotNull())
     fields = staged.select(

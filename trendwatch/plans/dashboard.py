@@ -7,7 +7,7 @@ store into one process; only the outputs a caller asks for are computed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,16 +60,28 @@ def build_dashboard(rows: DataFrame, entities: Sequence[str] | None = None, lo:
     )
 
 
-def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline indicators of the default scope, after exporting its rows.
+def write_dashboard(board: Dashboard, folder: str) -> None:
+    """Write the scoped rows as CSV and every other output as Parquet, each to its own folder in ``folder``."""
+    export_csv(board.scoped, f"{folder}/scoped")
+    for output in fields(board):
+        if output.name != "scoped":
+            getattr(board, output.name).write.parquet(f"{folder}/{output.name}")
 
-    Builds every report output for the default scope, writes the scoped rows
-    as CSV to a fresh folder under the checkpoint root, and returns the
-    one-row indicator table.
+
+def dashboard_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Headline indicators of the default scope, after writing every output of the report.
+
+    The outputs go to ``folder``, by default a fresh one under the checkpoint
+    root. The store is read once and kept while they are computed.
     """
-    board = build_dashboard(load_prediction_store(spark, tables_dir))
-    export_csv(board.scoped, work_dir(spark, "dashboard-export"))
-    return board.kpis
+    folder = folder or work_dir(spark, "dashboard")
+    rows = load_prediction_store(spark, tables_dir).persist()
+    try:
+        board = build_dashboard(rows)
+        write_dashboard(board, folder)
+        return spark.read.schema(board.kpis.schema).parquet(f"{folder}/kpis")
+    finally:
+        rows.unpersist()
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str, entities: Sequence[str] | None = (),

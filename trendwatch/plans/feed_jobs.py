@@ -16,7 +16,7 @@ from trendwatch.operators import model as ML
 from trendwatch.operators import observations as O
 from trendwatch.operators import reports as R
 from trendwatch.sources.feed import read_topic_dump
-from trendwatch.session import work_dir
+from trendwatch.session import materialize, work_dir
 from trendwatch.streaming.latest import upsert_chunk
 from trendwatch.streaming.tables import VersionedTable
 from trendwatch.sources.tables import table_path
@@ -182,7 +182,7 @@ def compare_pooled_vs_entity_models(spark: SparkSession, tables_dir: str) -> Dat
     One pass builds per (area, year, side) summaries; the pooled fit, each
     area's own fit and both error sums are derived from those summaries.
     """
-    stats = ML.year_stats(split_feed(spark, tables_dir), by=(S.ENTITY,))
+    stats = materialize(ML.year_stats(split_feed(spark, tables_dir), by=(S.ENTITY,)))
     pooled_line = ML.fit_from_stats(ML.combine_stats(stats))
     own = ML.models_from_stats(stats, by=(S.ENTITY,))
     pooled = ML.models_from_stats(stats, by=(S.ENTITY,), line_by=pooled_line)
@@ -237,13 +237,14 @@ def feed_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     For each day: all records, valid observations, valid observations with a
     send time, those arriving more than an hour after they were sent, and the
     approximate median and 95th percentile of the delay in seconds. Naive send
-    times are read in the session time zone (UTC by default).
+    times are read as UTC.
     """
     decoded = decoded_feed(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("broker_ts") / F.lit(86400)).cast("int"))
     valid = F.col("reason").isNull()
     lag = F.when(valid & F.col("sent_at").isNotNull(),
-                 (F.unix_micros("broker_ts") - F.unix_micros(F.col("sent_at").cast("timestamp")))
+                 (F.unix_micros("broker_ts") - F.expr(
+                     "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', sent_at)"))
                  / F.lit(1_000_000.0))
     return (decoded.groupBy(day.alias("broker_day")).agg(
         F.count(F.lit(1)).alias("messages"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendwatch import schema as S
 from trendwatch.operators.messages import message_id
+from trendwatch.sources.files import ANY_AGE
 
 TOPIC_COLUMNS = ("msg_id", "topic", "partition", "offset", "msg_key", "value", "broker_ts")
 
@@ -67,7 +68,7 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of topic record files as a stream, oldest files first."""
-    reader = spark.readStream.schema(S.TOPIC_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(S.TOPIC_SCHEMA).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(folder)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Age up to which a file stream takes files. Spark's default of a week silently skips older ones, such
+#: as backfills and copies that keep their times. A stream remembers every file name it has taken.
+ANY_AGE = "36500d"
+
 
 def filesystem(spark: SparkSession, path: str):
     """(Hadoop FileSystem, Hadoop Path) for ``path``."""

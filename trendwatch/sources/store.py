@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwatch import schema as S
+from trendwatch.sources.files import path_exists
 from trendwatch.session import shuffle_partitions
 
 STORE_COLUMNS = ("msg_id", S.ENTITY, S.CODE, S.YEAR, S.REPORTED, S.PREDICTED, S.RMSE, S.R2,
@@ -65,7 +66,7 @@ def write_batches(scored: DataFrame, store_path: str, created_at: Column | None
     if group_by_batch:
         # An explicit count keeps adaptive execution from merging small
         # inputs into one task that would write every batch's file in turn.
-        rows = rows.repartitionByRange(shuffle_partitions(scored.sparkSession), S.BATCH_ID)
+        rows = rows.repartitionByRange(shuffle_partitions(scored.sparkSession), S.BATCH_ID, "msg_id")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(S.BATCH_ID).parquet(store_path))
 
@@ -86,7 +87,9 @@ STORE_SCHEMA = T.StructType([
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Read the batch-partitioned store back in its column order."""
+    """Read the batch-partitioned store back in its column order; a store never written to is empty."""
+    if not path_exists(spark, store_path):
+        return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
     return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*STORE_COLUMNS)
 
 
