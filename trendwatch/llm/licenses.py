@@ -5,13 +5,14 @@ ordinary paragraphs apart. It is trained on notice templates, with words left
 out, against a bounded sample of paragraphs. A prediction counts if its
 probability passes a threshold set on held-out paragraphs, and if the paragraph
 holds most of the words of a template of that family. Scoring uses Spark's own
-functions: only paragraphs with a word of positive weight are looked at closely.
+functions, and only on paragraphs with a word that a notice cannot do without.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,11 +56,28 @@ def terms(text: str) -> set[str]:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Weights by term and family against an ordinary paragraph, one bias per family, and the threshold."""
+    """Weights by term and family against an ordinary paragraph, one bias per family, and the threshold.
+
+    A paragraph without any of the ``telling`` words cannot pass as a notice.
+    """
 
     weights: dict[str, tuple[float, ...]]
     bias: tuple[float, ...]
     threshold: float
+    telling: tuple[str, ...]
+
+
+def telling_words(weights: dict[str, tuple[float, ...]], bias: np.ndarray, common: Counter) -> tuple[str, ...]:
+    """The words left when common ones go for as long as those alone cannot outweigh an ordinary paragraph."""
+    words = {word for term in weights for word in term.split()}
+    harmless: set[str] = set()
+    for word in sorted(words, key=lambda word: (-common[word], word)):
+        allowed = harmless | {word}
+        reach = sum((np.maximum(values, 0) for term, values in weights.items() if allowed.issuperset(term.split())),
+                    np.zeros(len(bias)))
+        if (reach + bias < 0).all():
+            harmless = allowed
+    return tuple(sorted(words - harmless))
 
 
 def train_license_model(paragraphs: list[str], seed: int = 1) -> LicenseModel:
@@ -105,7 +123,8 @@ def train_license_model(paragraphs: list[str], seed: int = 1) -> LicenseModel:
     false = np.sort(1 - chances(matrix(held_out))[:, -1])[::-1]
     allowed = false[min(int(FALSE_ALARMS * len(false)), len(false) - 1)] if len(false) else 0.0
     found = {term: tuple(weights[k, :-1]) for term, k in vocabulary.items() if weights[k, :-1].any()}
-    return LicenseModel(found, tuple(bias[:-1]), float(min(max(allowed, 0.5), 0.95)))
+    return LicenseModel(found, tuple(bias[:-1]), float(min(max(allowed, 0.5), 0.95)),
+                        telling_words(found, bias[:-1], Counter(term for row in ordinary for term in row)))
 
 
 def sample_paragraphs(documents: DataFrame, text: str = "text") -> list[str]:
@@ -126,9 +145,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel, text: str = "text")
     share a doc_id share their result.
     """
     spark = documents.sparkSession
-    # A paragraph without any of these words scores no higher than its bias, which is ordinary.
-    telling = sorted({term.split()[0] for term, weights in model.weights.items() if max(weights) > 0})
-    alarm = "(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, telling)) + ")(?![a-z0-9])"
+    alarm = "(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, model.telling)) + ")(?![a-z0-9])"
     lines = (documents.select("doc_id", F.col(text).alias("text")).where("doc_id is not null")
              .where(F.col("text").rlike(alarm))
              .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(alarm)))
