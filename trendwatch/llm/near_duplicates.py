@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwatch.llm.components import connected_components
@@ -55,7 +55,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and table; a key combines a group of each collection."""
+    """One row per document and table: a key, which combines a group of each collection, and a place.
+
+    The place packs further MinHash values, so that in its order the most similar documents of a key are neighbours.
+    """
     for batch in batches:
         for start in range(0, len(batch), 4096):
             part = batch.slice(start, 4096)
@@ -65,10 +68,15 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 groups = mix(groups + values.reshape(len(part), 2 * GROUPS, GROUP_HASHES)[:, :, k])
             table = np.arange(GROUPS * GROUPS, dtype=np.uint64).reshape(1, GROUPS, GROUPS)
             keys = mix(groups[:, :GROUPS, None] * np.uint64(3) + groups[:, None, GROUPS:] + table)
-            repeat = np.repeat(np.arange(len(part)), GROUPS * GROUPS)
+            # Low halves of four hashes that are in neither group of the key, the next groups' ones.
+            low = (values & np.uint64(0xFFFF)).reshape(len(part), 2 * GROUPS, GROUP_HASHES)
+            three = low[:, :, 0] << np.uint64(48) | low[:, :, 1] << np.uint64(32) | low[:, :, 2] << np.uint64(16)
+            place = np.roll(three[:, :GROUPS], 1, 1)[:, :, None] | np.roll(low[:, GROUPS:, 0], 1, 1)[:, None, :]
+            repeat = pa.array(np.repeat(np.arange(len(part)), GROUPS * GROUPS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.reshape(-1).view(np.int64)), part.column("doc_id").take(pa.array(repeat)),
-                 part.column("n_shingles").take(pa.array(repeat))], names=["key", "doc_id", "n_shingles"])
+                [pa.array(keys.reshape(-1).view(np.int64)), pa.array(place.reshape(-1).view(np.int64)),
+                 part.column("doc_id").take(repeat), part.column("n_shingles").take(repeat)],
+                names=["key", "place", "doc_id", "n_shingles"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,56 +114,49 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
 
-def _linked(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(sets: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough on their full shingle sets."""
     pairs = stored(_with_both(pairs.distinct(), sketches, "sketch").mapInArrow(_promising, "a long, b long"), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(documents.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
     return stored(_with_both(pairs, sets, "shingles").mapInArrow(_similar, "a long, b long"), "similar")
 
 
-def _pair(other: str) -> list[Column]:
-    return [F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")]
-
-
 def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
     First each member of a bucket of equal keys is compared with the bucket's
-    smallest id. Then, round after round, members are put in a new random order
-    and compared with the two before them, where these are still in another
-    component, until a round finds no new link. Every round makes at most two
-    pairs per member, however large a bucket is, and similar documents meet in
-    some thirty buckets each round.
+    smallest id. Then members are sorted by further MinHash values, and
+    neighbours that are still in different components are compared; round after
+    round other values lead the order, until a round finds no new link. Every
+    round makes at most one pair per member, however large a bucket is, and
+    similar documents meet in some thirty buckets each round.
     """
     sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
-    keys = sketches.mapInArrow(_table_keys, "key long, doc_id long, n_shingles long")
-    bucket = Window.partitionBy("key").orderBy("doc_id")
-    shared = stored(keys.select(
-        "key", "doc_id", "n_shingles", F.first("doc_id").over(bucket).alias("leader"),
-        F.first("n_shingles").over(bucket).alias("leader_size"), F.lead("doc_id").over(bucket).alias("following"))
-        .where("doc_id <> leader or following is not null").drop("following"), "buckets")
-    pairs = shared.where("doc_id <> leader").where(_sizes_fit("n_shingles", "leader_size")).select(*_pair("leader"))
-    components = connected_components(_linked(documents, sketches, pairs))
+    keys = sketches.mapInArrow(_table_keys, "key long, place long, doc_id long, n_shingles long")
+    bucket = Window.partitionBy("key").orderBy("place")
+    company = F.coalesce(F.lag("doc_id").over(bucket), F.lead("doc_id").over(bucket))
+    shared = stored(keys.withColumn("company", company).where("company is not null").drop("company"), "buckets")
+    # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
+    sets = stored(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
+    components = documents.sparkSession.createDataFrame([], "id long, component long")
     turn = 0
     while True:
-        turn += 1
-        members = (shared.select("key", "doc_id", "n_shingles")
-                   .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        members = (shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")))
-        shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc_id", F.lit(turn)), "doc_id")
+        shift = 16 * (turn % 4)
+        turned = F.shiftleft("place", shift).bitwiseOR(F.shiftrightunsigned("place", 64 - shift))
         fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
-        before = F.array(F.lag(fields, 1).over(shuffled), F.lag(fields, 2).over(shuffled))
-        pairs = (members.withColumn("before", before)
-                 .select("doc_id", "n_shingles", "component", F.explode("before").alias("near"))
-                 .where("component <> near.component").where(_sizes_fit("n_shingles", "near.n_shingles"))
-                 .select("doc_id", "near.other").select(*_pair("other")))
-        found = _linked(documents, sketches, pairs)
-        if found.isEmpty():
+        near = (F.lag(fields).over(Window.partitionBy("key").orderBy(turned, F.xxhash64("doc_id", F.lit(turn)))) if turn
+                else F.first(fields).over(Window.partitionBy("key").orderBy("doc_id")))
+        pairs = (members.withColumn("near", near).where("component <> near.component")
+                 .where(_sizes_fit("n_shingles", "near.n_shingles"))
+                 .select(F.least("doc_id", "near.other").alias("a"), F.greatest("doc_id", "near.other").alias("b")))
+        found = _linked(sets, sketches, pairs)
+        if turn and found.isEmpty():
             return components
         components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))
                                           .union(found))
+        turn += 1
 
 
 def _sizes_fit(a: str, b: str) -> str:
