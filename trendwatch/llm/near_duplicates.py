@@ -31,6 +31,7 @@ MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (HASHES, 2), dtype=
 SALTS = 16
 #: Share of equal MinHash values below which a pair is not compared in full: four deviations under the threshold.
 LEAST_AGREEMENT = 0.65
+KEY_COLUMNS = "key long, place long, doc_id long, n_shingles long, component long"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +76,8 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeat = pa.array(np.repeat(np.arange(len(part)), GROUPS * GROUPS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.reshape(-1).view(np.int64)), pa.array(place.reshape(-1).view(np.int64)),
-                 part.column("doc_id").take(repeat), part.column("n_shingles").take(repeat)],
-                names=["key", "place", "doc_id", "n_shingles"])
+                 *[part.column(name).take(repeat) for name in ("doc_id", "n_shingles", "component")]],
+                names=["key", "place", "doc_id", "n_shingles", "component"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,47 +117,64 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 def _linked(sets: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough on their full shingle sets."""
-    pairs = stored(_with_both(pairs.distinct(), sketches, "sketch").mapInArrow(_promising, "a long, b long"), "pairs")
+    pairs = stored(_with_both(pairs, sketches, "sketch").mapInArrow(_promising, "a long, b long"), "pairs")
     return stored(_with_both(pairs, sets, "shingles").mapInArrow(_similar, "a long, b long"), "similar")
 
 
+def _in_company(classes: DataFrame) -> DataFrame:
+    """The representatives (doc_id, n_shingles, sketch) that share a table key with another one."""
+    sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
+    keys = sketches.withColumn("component", F.col("doc_id")).mapInArrow(_table_keys, KEY_COLUMNS)
+    bucket = Window.partitionBy("key").orderBy("place")
+    company = F.coalesce(F.lag("doc_id").over(bucket), F.lead("doc_id").over(bucket))
+    some = keys.withColumn("company", company).where("company is not null").select("doc_id").distinct()
+    return stored(sketches.join(some, "doc_id", "left_semi"), "in-company")
+
+
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components, a fixed number for each member of a bucket.
+
+    A member meets the bucket's smallest id and its neighbours in four orders,
+    each led by other MinHash values. ``turn`` changes which unequal values are
+    neighbours.
+    """
+    keys = members.mapInArrow(_table_keys, KEY_COLUMNS)
+    fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
+    meets = {"smallest": F.first(fields).over(Window.partitionBy("key").orderBy("doc_id"))}
+    for shift in (0, 16, 32, 48):
+        turned = F.shiftleft("place", shift).bitwiseOR(F.shiftrightunsigned("place", 64 - shift)) if shift else F.col("place")
+        order = [turned.bitwiseXOR(F.xxhash64(F.lit(turn))), F.xxhash64("doc_id", F.lit(turn))]
+        meets[f"neighbour_{shift}"] = F.lag(fields).over(Window.partitionBy("key").orderBy(*order))
+    return (keys.select("doc_id", "n_shingles", "component", F.array(*meets.values()).alias("meets"))
+            .withColumn("near", F.explode("meets")).where("component <> near.component")
+            .where(_sizes_fit("n_shingles", "near.n_shingles"))
+            .select(F.least("doc_id", "near.other").alias("a"), F.greatest("doc_id", "near.other").alias("b"))
+            .distinct())
+
+
 def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
-    First each member of a bucket of equal keys is compared with the bucket's
-    smallest id. Then members are sorted by further MinHash values, and
-    neighbours that are still in different components are compared; round after
-    round other values lead the order, until a round finds no new link. Every
-    round makes at most one pair per member, however large a bucket is, and
-    similar documents meet in some thirty buckets each round.
+    Candidates are compared round after round, skipping those that are already
+    in one component, until a round finds no new link. However large a bucket
+    is, a round makes at most five pairs per member, and similar documents meet
+    in some thirty buckets.
     """
-    sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
-    keys = sketches.mapInArrow(_table_keys, "key long, place long, doc_id long, n_shingles long")
-    bucket = Window.partitionBy("key").orderBy("place")
-    company = F.coalesce(F.lag("doc_id").over(bucket), F.lead("doc_id").over(bucket))
-    shared = stored(keys.withColumn("company", company).where("company is not null").drop("company"), "buckets")
+    members = _in_company(classes)
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
-    sets = stored(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(documents.join(members.select("doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    components = documents.sparkSession.createDataFrame([], "id long, component long")
+    links = _linked(sets, members, _candidates(members.withColumn("component", F.col("doc_id")), 0))
     turn = 0
     while True:
-        members = (shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")))
-        shift = 16 * (turn % 4)
-        turned = F.shiftleft("place", shift).bitwiseOR(F.shiftrightunsigned("place", 64 - shift))
-        fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
-        near = (F.lag(fields).over(Window.partitionBy("key").orderBy(turned, F.xxhash64("doc_id", F.lit(turn)))) if turn
-                else F.first(fields).over(Window.partitionBy("key").orderBy("doc_id")))
-        pairs = (members.withColumn("near", near).where("component <> near.component")
-                 .where(_sizes_fit("n_shingles", "near.n_shingles"))
-                 .select(F.least("doc_id", "near.other").alias("a"), F.greatest("doc_id", "near.other").alias("b")))
-        found = _linked(sets, sketches, pairs)
-        if turn and found.isEmpty():
-            return components
-        components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                                          .union(found))
         turn += 1
+        components = connected_components(links)
+        labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")))
+        found = _linked(sets, members, _candidates(labelled, turn))
+        if found.isEmpty():
+            return components
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
 
 
 def _sizes_fit(a: str, b: str) -> str:
