@@ -31,6 +31,8 @@ MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (HASHES, 2), dtype=
 SALTS = 16
 #: Share of equal MinHash values below which a pair is not compared in full: four deviations under the threshold.
 LEAST_AGREEMENT = 0.65
+#: Bytes kept of each hash in a full set: a million shingles are expected to hold half a collision.
+SET_BYTES = 5
 KEY_COLUMNS = "key long, place long, doc_id long, n_shingles long, component long"
 
 
@@ -81,22 +83,36 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full shingle set of each text, as the sorted upper ``SET_BYTES`` bytes of the hashes."""
     for batch in batches:
         for first, hashes, bounds in text_shingles(batch.column("text"), SHINGLE_WORDS):
-            rows = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            short = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES]
+            rows = [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(rows)),
                                               pa.array(rows, pa.binary())], names=["doc_id", "shingles"])
 
 
+def _set_of(packed: bytes) -> np.ndarray:
+    values = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
+    values[:, :SET_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
+    return values.view(">u8").reshape(-1).astype(np.uint64)
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> bool:
+    both = np.sort(np.concatenate([left, right]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= PERCENT * (len(both) - shared)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets reach the threshold."""
+    """Keep the pairs whose full sets reach the threshold; an id that several texts share has several sets."""
     for batch in batches:
         keep = []
-        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= PERCENT * (len(both) - shared))
+        for a, sets in zip(batch.column("a").to_pylist(), batch.column("sets"), strict=True):
+            left, right = [], []
+            for end in sets.as_py():
+                (left if end["doc_id"] == a else right).append(_set_of(end["shingles"]))
+            keep.append(any(_alike(one, other) for one in left for other in right))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -108,24 +124,24 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Pairs (a, b) with a value of each side, ``left`` and ``right``."""
-    left = values.select(F.col("doc_id").alias("a"), F.col(name).alias("left"))
-    right = values.select(F.col("doc_id").alias("b"), F.col(name).alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-
-
-def _linked(sets: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their full shingle sets."""
-    pairs = stored(_with_both(pairs, sketches, "sketch").mapInArrow(_promising, "a long, b long"), "pairs")
-    return stored(_with_both(pairs, sets, "shingles").mapInArrow(_similar, "a long, b long"), "similar")
+def _linked(sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) that are similar enough on their full shingle sets."""
+    left = members.select(F.col("doc_id").alias("a"), F.col("sketch").alias("left"))
+    right = members.select(F.col("doc_id").alias("b"), F.col("sketch").alias("right"))
+    likely = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+                    .mapInArrow(_promising, "a long, b long"), "pairs")
+    # One pass over the sets serves both ends of the pairs; only sets of likely pairs travel on.
+    ends = likely.withColumn("doc_id", F.explode(F.array("a", "b")))
+    both = ends.join(sets, "doc_id").groupBy("a", "b").agg(
+        F.collect_set(F.struct("doc_id", "shingles")).alias("sets"))
+    return stored(both.mapInArrow(_similar, "a long, b long"), "similar")
 
 
 def _in_company(classes: DataFrame) -> DataFrame:
     """The representatives (doc_id, n_shingles, sketch) that share a table key with another one."""
     sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
-    keys = sketches.withColumn("component", F.col("doc_id")).mapInArrow(_table_keys, KEY_COLUMNS)
-    bucket = Window.partitionBy("key").orderBy("place")
+    keys = sketches.withColumn("component", F.col("doc_id")).mapInArrow(_table_keys, KEY_COLUMNS).select("key", "doc_id")
+    bucket = Window.partitionBy("key").orderBy("doc_id")
     company = F.coalesce(F.lag("doc_id").over(bucket), F.lead("doc_id").over(bucket))
     some = keys.withColumn("company", company).where("company is not null").select("doc_id").distinct()
     return stored(sketches.join(some, "doc_id", "left_semi"), "in-company")
@@ -138,7 +154,8 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     each led by other MinHash values. ``turn`` changes which unequal values are
     neighbours.
     """
-    keys = members.mapInArrow(_table_keys, KEY_COLUMNS)
+    # Dealt out before the windows add their order columns, which then need not be shuffled.
+    keys = members.mapInArrow(_table_keys, KEY_COLUMNS).repartition("key")
     fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
     meets = {"smallest": F.first(fields).over(Window.partitionBy("key").orderBy("doc_id"))}
     for shift in (0, 16, 32, 48):
@@ -156,7 +173,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
     Candidates are compared round after round, skipping those that are already
-    in one component, until a round finds no new link. However large a bucket
+    in one component or were compared before, until a round finds no new link. However large a bucket
     is, a round makes at most five pairs per member, and similar documents meet
     in some thirty buckets.
     """
@@ -164,17 +181,20 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
     sets = stored(documents.join(members.select("doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    links = _linked(sets, members, _candidates(members.withColumn("component", F.col("doc_id")), 0))
+    compared = stored(_candidates(members.withColumn("component", F.col("doc_id")), 0), "candidates")
+    links = _linked(sets, members, compared)
     turn = 0
     while True:
         turn += 1
         components = connected_components(links)
         labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-        found = _linked(sets, members, _candidates(labelled, turn))
+        fresh = stored(_candidates(labelled, turn).join(compared, ["a", "b"], "left_anti"), "candidates")
+        found = _linked(sets, members, fresh)
         if found.isEmpty():
             return components
         links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
+        compared = compared.union(fresh)
 
 
 def _sizes_fit(a: str, b: str) -> str:
