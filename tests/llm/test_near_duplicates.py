@@ -49,6 +49,23 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in result} == all_pairs(rows)
 
 
+def test_single_partners_among_many_texts_of_one_template(spark):
+    """Each text has one partner just above the threshold; all others come close to it."""
+    template = [f"w{i}" for i in range(400)]
+    rows = []
+    for pair in range(1000):
+        shared = list(template)
+        for k in range(6):
+            shared[60 * k + 10] = f"p{pair}-{k}"
+        for side in range(2):
+            words = list(shared)
+            for k in range(6):
+                words[60 * k + 40] = f"s{pair}-{side}-{k}"
+            rows.append((pair + 1000 * side, " ".join(words)))
+    result = near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in result} == {i: i % 1000 for i, _ in rows}
+
+
 def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     rows = near_duplicate_groups(documents(spark, [(None, "a b c"), (1, "a b c"), (2, "a b c")])).collect()

@@ -34,6 +34,10 @@ LEAST_AGREEMENT = 0.65
 #: Bytes kept of each hash in a full set: a million shingles are expected to hold half a collision.
 SET_BYTES = 5
 KEY_COLUMNS = "key long, place long, doc_id long, n_shingles long, component long"
+#: Members up to which all pairs of a bucket meet in every round.
+ALL_MEET = 3
+#: Cells in which shingles are counted to tell rare from common ones.
+CELLS = 1 << 20
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +173,88 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
             .distinct())
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the sets' shingles fall into each cell."""
+    counts = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for packed in batch.column("shingles").to_pylist():
+            np.add.at(counts, _cells(_set_of(packed)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(CELLS)).astype(np.int64)
+
+
+def _rarest_shingles(counts: np.ndarray):
+    """Rows for the rarest shingles of each set, as many as a similar set cannot all lack.
+
+    ``rest`` is the number of shingles from this one on in the order from rare to common.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                found, rests, sizes = [], [], []
+                for packed in part.column("shingles").to_pylist():
+                    shingles = _set_of(packed)
+                    # Two shingles may share their short hash; a set holds it once.
+                    shingles = np.unique(shingles)
+                    size = len(shingles)
+                    first = size - -(-PERCENT * size // 100) + 1
+                    found.append(shingles[np.lexsort((shingles, counts[_cells(shingles)]))[:first]])
+                    rests.append(size - np.arange(len(found[-1])))
+                    sizes.append(size)
+                taken = [len(one) for one in found]
+                repeat = pa.array(np.repeat(np.arange(len(part)), taken))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(rests)),
+                     pa.array(np.repeat(np.array(sizes, np.int64), taken)),
+                     *[part.column(name).take(repeat) for name in ("doc_id", "component")]],
+                    names=["shingle", "rest", "size", "doc_id", "component"])
+    return rarest
+
+
+def _remaining_candidates(sets: DataFrame, labelled: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar, among members of buckets where not all have met.
+
+    Take the shingles of all sets in one order, from rare to common. The first
+    one that two similar sets share then stands so early in both that enough
+    others can follow it. Pairs without such a shingle are not similar, so none
+    is missed, and texts that differ in rare shingles do not meet, however
+    many come from one template.
+    """
+    keys = labelled.mapInArrow(_table_keys, KEY_COLUMNS).select("key", "doc_id", "component")
+    crowded = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where(f"n > {ALL_MEET} and low <> high").select("key"))
+    some = stored(keys.join(crowded, "key", "left_semi").select("doc_id", "component").distinct(), "crowded")
+    chosen = stored(sets.join(some, "doc_id"), "crowded-sets")
+    cells = chosen.mapInArrow(_shingle_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    rare = stored(chosen.mapInArrow(_rarest_shingles(counts), "shingle long, rest long, size long, doc_id long, component long"),
+                  "rare-shingles")
+    # Pairs inside the component that holds most of a shingle's sets need not be formed.
+    shared = (rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+              .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.count("*").alias("parts"))
+              .where("parts > 1").select("shingle", "home"))
+    guests = rare.join(shared, "shingle").where("component <> home").drop("home").alias("guest")
+    enough = f"least(guest.rest, other.rest) * {100 + PERCENT} >= {PERCENT} * (guest.size + other.size)"
+    return (guests.join(rare.alias("other"), F.expr(
+                f"guest.shingle = other.shingle and guest.component <> other.component and {enough}"))
+            .select(F.least("guest.doc_id", "other.doc_id").alias("a"), F.greatest("guest.doc_id", "other.doc_id").alias("b"))
+            .distinct())
+
+
 def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
     Candidates are compared round after round, skipping those that are already
     in one component or were compared before, until a round finds no new link. However large a bucket
     is, a round makes at most five pairs per member, and similar documents meet
-    in some thirty buckets.
+    in some thirty buckets. That joins most of what belongs together; the pairs
+    of large buckets that have not met by then are compared at the end.
     """
     members = _in_company(classes)
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
@@ -191,10 +270,16 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
                     .withColumn("component", F.coalesce("component", "doc_id")))
         fresh = stored(_candidates(labelled, turn).join(compared, ["a", "b"], "left_anti"), "candidates")
         found = _linked(sets, members, fresh)
-        if found.isEmpty():
-            return components
-        links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
         compared = compared.union(fresh)
+        last = found.isEmpty()
+        if last:
+            rest = stored(_remaining_candidates(sets, labelled).join(compared, ["a", "b"], "left_anti"), "candidates")
+            found = _linked(sets, members, rest)
+            if found.isEmpty():
+                return components
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
+        if last:
+            return connected_components(links)
 
 
 def _sizes_fit(a: str, b: str) -> str:
