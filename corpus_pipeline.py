@@ -19,6 +19,9 @@ from trendwatch.llm.tokens import encode_documents, read_model
 from trendwatch.llm.toxicity import fit_classifier, toxicity_score
 from trendwatch.sources.tables import read_table
 
+#: Similarity in percent from which a document counts as a copy in training data.
+COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; the classifier is trained on the labelled ones among ``docs``."""
@@ -28,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, percent=COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -2,9 +2,10 @@
 
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.components import connected_components
-from trendwatch.llm.near_duplicates import near_duplicate_groups
+from trendwatch.llm.near_duplicates import Likeness, near_duplicate_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -66,6 +67,15 @@ def test_single_partners_among_many_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in result} == {i: i % 1000 for i, _ in rows}
 
 
+def test_training_data_keeps_no_copy_with_six_edits(spark):
+    """Six scattered words of 300 leave a similarity of 0.82."""
+    words = [f"w{i}" for i in range(300)]
+    edited = [f"new{i}" if i % 50 == 20 else word for i, word in enumerate(words)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(edited)), (3, "something else")])
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+    assert [(Likeness(p).groups, Likeness(p).least_agreement) for p in (85, 80)] == [(9, 0.65), (12, 0.61)]
+
+
 def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     rows = near_duplicate_groups(documents(spark, [(None, "a b c"), (1, "a b c"), (2, "a b c")])).collect()

@@ -1,17 +1,20 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Two documents are linked when their sets of five-word shingles have a Jaccard
-similarity of at least 0.85. Table keys for candidate search are formed from
+similarity of at least a threshold, 0.85 by default. Table keys for candidate search are formed from
 pairs: each document gets two small collections of MinHash groups, and every
 group of the first combined with every group of the second is one key. The
-``GROUPS ** 2`` tables so need ``2 * GROUPS`` groups of hashes, not
-``GROUPS ** 2``. Two documents at the threshold similarity share no key with
+``groups ** 2`` tables so need ``2 * groups`` groups of hashes, not
+``groups ** 2``. Two documents at the threshold similarity share no key with
 a probability of about 0.0004; every candidate is confirmed on its full set.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +26,10 @@ from trendwatch.llm.hashing import mix, text_shingles
 from trendwatch.llm.storage import stored
 
 SHINGLE_WORDS = 5
-PERCENT = 85
-GROUPS = 9
 GROUP_HASHES = 3
-HASHES = 2 * GROUPS * GROUP_HASHES
-MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (HASHES, 2), dtype=np.uint64) | np.uint64(1)
+#: Largest chance that two documents at the threshold share no table key.
+MISSED = 0.0004
 SALTS = 16
-#: Share of equal MinHash values below which a pair is not compared in full: four deviations under the threshold.
-LEAST_AGREEMENT = 0.65
 #: Bytes kept of each hash in a full set: a million shingles are expected to hold half a collision.
 SET_BYTES = 5
 KEY_COLUMNS = "key long, place long, doc_id long, n_shingles long, component long"
@@ -40,17 +39,45 @@ ALL_MEET = 3
 CELLS = 1 << 20
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Likeness:
+    """The least similarity of a link in percent, and what the search for candidates needs for it."""
+
+    percent: int = 85
+
+    @property
+    def groups(self) -> int:
+        """Groups of hashes in each collection."""
+        unequal = 1 - (self.percent / 100) ** GROUP_HASHES
+        return max(math.ceil(math.log(MISSED / 2) / math.log(unequal)), 2) if unequal else 2
+
+    @property
+    def hashes(self) -> int:
+        return 2 * self.groups * GROUP_HASHES
+
+    @property
+    def multipliers(self) -> np.ndarray:
+        return np.random.default_rng(11).integers(1, 1 << 63, (self.hashes, 2), dtype=np.uint64) | np.uint64(1)
+
+    @property
+    def least_agreement(self) -> float:
+        """Share of equal MinHash values below which a pair is not compared in full: four deviations under the threshold."""
+        share = self.percent / 100
+        return math.floor(100 * (share - 4 * math.sqrt(share * (1 - share) / self.hashes))) / 100
+
+
+def _signatures(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, 128-bit set fingerprint and MinHash values of each text."""
+    multipliers = likeness.multipliers
     for batch in batches:
         for first, hashes, bounds in text_shingles(batch.column("text"), SHINGLE_WORDS):
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            sketch = np.zeros((len(sizes), HASHES), np.uint32)
+            sketch = np.zeros((len(sizes), len(multipliers)), np.uint32)
             prints = np.zeros((2, len(sizes)), np.uint64)
             if len(full):
                 starts = bounds[full]
-                for k, (factor, flip) in enumerate(MULTIPLIERS):
+                for k, (factor, flip) in enumerate(multipliers):
                     sketch[full, k] = np.minimum.reduceat(((hashes ^ flip) * factor) >> np.uint64(32), starts)
                 prints[0, full] = np.add.reduceat(hashes, starts)
                 prints[1, full] = np.add.reduceat(mix(hashes), starts)
@@ -61,25 +88,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "print_a", "print_b", "sketch"])
 
 
-def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _table_keys(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document and table: a key, which combines a group of each collection, and a place.
 
     The place packs further MinHash values, so that in its order the most similar documents of a key are neighbours.
     """
+    count = likeness.groups
     for batch in batches:
         for start in range(0, len(batch), 4096):
             part = batch.slice(start, 4096)
             values = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint32).astype(np.uint64)
-            groups = np.zeros((len(part), 2 * GROUPS), np.uint64)
+            groups = np.zeros((len(part), 2 * count), np.uint64)
             for k in range(GROUP_HASHES):
-                groups = mix(groups + values.reshape(len(part), 2 * GROUPS, GROUP_HASHES)[:, :, k])
-            table = np.arange(GROUPS * GROUPS, dtype=np.uint64).reshape(1, GROUPS, GROUPS)
-            keys = mix(groups[:, :GROUPS, None] * np.uint64(3) + groups[:, None, GROUPS:] + table)
+                groups = mix(groups + values.reshape(len(part), 2 * count, GROUP_HASHES)[:, :, k])
+            table = np.arange(count * count, dtype=np.uint64).reshape(1, count, count)
+            keys = mix(groups[:, :count, None] * np.uint64(3) + groups[:, None, count:] + table)
             # Low halves of four hashes that are in neither group of the key, the next groups' ones.
-            low = (values & np.uint64(0xFFFF)).reshape(len(part), 2 * GROUPS, GROUP_HASHES)
+            low = (values & np.uint64(0xFFFF)).reshape(len(part), 2 * count, GROUP_HASHES)
             three = low[:, :, 0] << np.uint64(48) | low[:, :, 1] << np.uint64(32) | low[:, :, 2] << np.uint64(16)
-            place = np.roll(three[:, :GROUPS], 1, 1)[:, :, None] | np.roll(low[:, GROUPS:, 0], 1, 1)[:, None, :]
-            repeat = pa.array(np.repeat(np.arange(len(part)), GROUPS * GROUPS))
+            place = np.roll(three[:, :count], 1, 1)[:, :, None] | np.roll(low[:, count:, 0], 1, 1)[:, None, :]
+            repeat = pa.array(np.repeat(np.arange(len(part)), count * count))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.reshape(-1).view(np.int64)), pa.array(place.reshape(-1).view(np.int64)),
                  *[part.column(name).take(repeat) for name in ("doc_id", "n_shingles", "component")]],
@@ -102,13 +130,13 @@ def _set_of(packed: bytes) -> np.ndarray:
     return values.view(">u8").reshape(-1).astype(np.uint64)
 
 
-def _alike(left: np.ndarray, right: np.ndarray) -> bool:
+def _alike(likeness: Likeness, left: np.ndarray, right: np.ndarray) -> bool:
     both = np.sort(np.concatenate([left, right]), kind="stable")
     shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= PERCENT * (len(both) - shared)
+    return 100 * shared >= likeness.percent * (len(both) - shared)
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets reach the threshold; an id that several texts share has several sets."""
     for batch in batches:
         keep = []
@@ -116,42 +144,42 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left, right = [], []
             for end in sets.as_py():
                 (left if end["doc_id"] == a else right).append(_set_of(end["shingles"]))
-            keep.append(any(_alike(one, other) for one in left for other in right))
+            keep.append(any(_alike(likeness, one, other) for one in left for other in right))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _promising(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose MinHash values agree often enough to be worth the full comparison."""
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, HASHES)
+        left, right = (np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, likeness.hashes)
                        for side in ("left", "right"))
-        yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
+        yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= likeness.least_agreement))
 
 
-def _linked(sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(likeness: Likeness, sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The distinct pairs (a, b) that are similar enough on their full shingle sets."""
     left = members.select(F.col("doc_id").alias("a"), F.col("sketch").alias("left"))
     right = members.select(F.col("doc_id").alias("b"), F.col("sketch").alias("right"))
     likely = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                    .mapInArrow(_promising, "a long, b long"), "pairs")
+                    .mapInArrow(partial(_promising, likeness), "a long, b long"), "pairs")
     # One pass over the sets serves both ends of the pairs; only sets of likely pairs travel on.
     ends = likely.withColumn("doc_id", F.explode(F.array("a", "b")))
     both = ends.join(sets, "doc_id").groupBy("a", "b").agg(
         F.collect_set(F.struct("doc_id", "shingles")).alias("sets"))
-    return stored(both.mapInArrow(_similar, "a long, b long"), "similar")
+    return stored(both.mapInArrow(partial(_similar, likeness), "a long, b long"), "similar")
 
 
-def _in_company(classes: DataFrame) -> DataFrame:
+def _in_company(likeness: Likeness, classes: DataFrame) -> DataFrame:
     """The representatives (doc_id, n_shingles, sketch) that share a table key with another one."""
     sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
-    keys = sketches.withColumn("component", F.col("doc_id")).mapInArrow(_table_keys, KEY_COLUMNS).select("key", "doc_id")
+    keys = sketches.withColumn("component", F.col("doc_id")).mapInArrow(partial(_table_keys, likeness), KEY_COLUMNS).select("key", "doc_id")
     bucket = Window.partitionBy("key").orderBy("doc_id")
     company = F.coalesce(F.lag("doc_id").over(bucket), F.lead("doc_id").over(bucket))
     some = keys.withColumn("company", company).where("company is not null").select("doc_id").distinct()
     return stored(sketches.join(some, "doc_id", "left_semi"), "in-company")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
+def _candidates(likeness: Likeness, members: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of one bucket but different components, a fixed number for each member of a bucket.
 
     A member meets the bucket's smallest id and its neighbours in four orders,
@@ -159,7 +187,7 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     neighbours.
     """
     # Dealt out before the windows add their order columns, which then need not be shuffled.
-    keys = members.mapInArrow(_table_keys, KEY_COLUMNS).repartition("key")
+    keys = members.mapInArrow(partial(_table_keys, likeness), KEY_COLUMNS).repartition("key")
     fields = F.struct(F.col("doc_id").alias("other"), "n_shingles", "component")
     meets = {"smallest": F.first(fields).over(Window.partitionBy("key").orderBy("doc_id"))}
     for shift in (0, 16, 32, 48):
@@ -168,7 +196,7 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
         meets[f"neighbour_{shift}"] = F.lag(fields).over(Window.partitionBy("key").orderBy(*order))
     return (keys.select("doc_id", "n_shingles", "component", F.array(*meets.values()).alias("meets"))
             .withColumn("near", F.explode("meets")).where("component <> near.component")
-            .where(_sizes_fit("n_shingles", "near.n_shingles"))
+            .where(_sizes_fit(likeness, "n_shingles", "near.n_shingles"))
             .select(F.least("doc_id", "near.other").alias("a"), F.greatest("doc_id", "near.other").alias("b"))
             .distinct())
 
@@ -187,7 +215,7 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles) % np.uint64(CELLS)).astype(np.int64)
 
 
-def _rarest_shingles(counts: np.ndarray):
+def _rarest_shingles(likeness: Likeness, counts: np.ndarray):
     """Rows for the rarest shingles of each set, as many as a similar set cannot all lack.
 
     ``rest`` is the number of shingles from this one on in the order from rare to common.
@@ -202,7 +230,7 @@ def _rarest_shingles(counts: np.ndarray):
                     # Two shingles may share their short hash; a set holds it once.
                     shingles = np.unique(shingles)
                     size = len(shingles)
-                    first = size - -(-PERCENT * size // 100) + 1
+                    first = size - -(-likeness.percent * size // 100) + 1
                     found.append(shingles[np.lexsort((shingles, counts[_cells(shingles)]))[:first]])
                     rests.append(size - np.arange(len(found[-1])))
                     sizes.append(size)
@@ -216,7 +244,7 @@ def _rarest_shingles(counts: np.ndarray):
     return rarest
 
 
-def _remaining_candidates(sets: DataFrame, labelled: DataFrame) -> DataFrame:
+def _remaining_candidates(likeness: Likeness, sets: DataFrame, labelled: DataFrame) -> DataFrame:
     """All pairs (a, b) of different components that can be similar, among members of buckets where not all have met.
 
     Take the shingles of all sets in one order, from rare to common. The first
@@ -225,7 +253,7 @@ def _remaining_candidates(sets: DataFrame, labelled: DataFrame) -> DataFrame:
     is missed, and texts that differ in rare shingles do not meet, however
     many come from one template.
     """
-    keys = labelled.mapInArrow(_table_keys, KEY_COLUMNS).select("key", "doc_id", "component")
+    keys = labelled.mapInArrow(partial(_table_keys, likeness), KEY_COLUMNS).select("key", "doc_id", "component")
     crowded = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
                .where(f"n > {ALL_MEET} and low <> high").select("key"))
     some = stored(keys.join(crowded, "key", "left_semi").select("doc_id", "component").distinct(), "crowded")
@@ -233,21 +261,21 @@ def _remaining_candidates(sets: DataFrame, labelled: DataFrame) -> DataFrame:
     cells = chosen.mapInArrow(_shingle_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS, np.int64)
     counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    rare = stored(chosen.mapInArrow(_rarest_shingles(counts), "shingle long, rest long, size long, doc_id long, component long"),
+    rare = stored(chosen.mapInArrow(_rarest_shingles(likeness, counts), "shingle long, rest long, size long, doc_id long, component long"),
                   "rare-shingles")
     # Pairs inside the component that holds most of a shingle's sets need not be formed.
     shared = (rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.count("*").alias("parts"))
               .where("parts > 1").select("shingle", "home"))
     guests = rare.join(shared, "shingle").where("component <> home").drop("home").alias("guest")
-    enough = f"least(guest.rest, other.rest) * {100 + PERCENT} >= {PERCENT} * (guest.size + other.size)"
+    enough = f"least(guest.rest, other.rest) * {100 + likeness.percent} >= {likeness.percent} * (guest.size + other.size)"
     return (guests.join(rare.alias("other"), F.expr(
                 f"guest.shingle = other.shingle and guest.component <> other.component and {enough}"))
             .select(F.least("guest.doc_id", "other.doc_id").alias("a"), F.greatest("guest.doc_id", "other.doc_id").alias("b"))
             .distinct())
 
 
-def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def _links(likeness: Likeness, documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
     Candidates are compared round after round, skipping those that are already
@@ -256,25 +284,25 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     in some thirty buckets. That joins most of what belongs together; the pairs
     of large buckets that have not met by then are compared at the end.
     """
-    members = _in_company(classes)
+    members = _in_company(likeness, classes)
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
     sets = stored(documents.join(members.select("doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    compared = stored(_candidates(members.withColumn("component", F.col("doc_id")), 0), "candidates")
-    links = _linked(sets, members, compared)
+    compared = stored(_candidates(likeness, members.withColumn("component", F.col("doc_id")), 0), "candidates")
+    links = _linked(likeness, sets, members, compared)
     turn = 0
     while True:
         turn += 1
         components = connected_components(links)
         labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-        fresh = stored(_candidates(labelled, turn).join(compared, ["a", "b"], "left_anti"), "candidates")
-        found = _linked(sets, members, fresh)
+        fresh = stored(_candidates(likeness, labelled, turn).join(compared, ["a", "b"], "left_anti"), "candidates")
+        found = _linked(likeness, sets, members, fresh)
         compared = compared.union(fresh)
         last = found.isEmpty()
         if last:
-            rest = stored(_remaining_candidates(sets, labelled).join(compared, ["a", "b"], "left_anti"), "candidates")
-            found = _linked(sets, members, rest)
+            rest = stored(_remaining_candidates(likeness, sets, labelled).join(compared, ["a", "b"], "left_anti"), "candidates")
+            found = _linked(likeness, sets, members, rest)
             if found.isEmpty():
                 return components
         links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
@@ -282,14 +310,14 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
             return connected_components(links)
 
 
-def _sizes_fit(a: str, b: str) -> str:
-    return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
+def _sizes_fit(likeness: Likeness, a: str, b: str) -> str:
+    return f"100 * least({a}, {b}) >= {likeness.percent} * greatest({a}, {b})"
 
 
-def near_duplicate_groups(documents: DataFrame, text: str = "text") -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, text: str = "text", percent: int = 85) -> DataFrame:
     """Group near-duplicate documents: one row per row of ``documents``.
 
-    Returns doc_id, n_shingles (size of the shingle set), component_id (the
+    Two documents are linked from a similarity of ``percent`` on. Returns doc_id, n_shingles (size of the shingle set), component_id (the
     smallest doc_id reachable over links, itself included) and kept (true for
     that smallest one). Words are runs of characters other than ASCII white
     space, with A-Z in lower case; a text of fewer than five words is one
@@ -300,14 +328,15 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text") -> DataFrame
     Equal sets are reduced to one representative first, however many copies
     there are; only representatives are compared, see ``_links``.
     """
+    likeness = Likeness(percent)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     signatures = stored(documents.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"), "signatures")
+        partial(_signatures, likeness), "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"), "signatures")
     classes = stored(signatures.where("n_shingles > 0 and doc_id is not null")
                      .groupBy("print_a", "print_b", "n_shingles")
                      .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"),
                           F.first("sketch").alias("sketch")), "classes")
-    labels = _links(documents, classes)
+    labels = _links(likeness, documents, classes)
     moved = (classes.join(labels, classes["class_id"] == labels["id"], "left")
              .select("print_a", "print_b", "n_shingles", F.coalesce("component", "class_id").alias("component"),
                      "class_id", "copies")
