@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from collections import Counter
 
 from tests.llm.corpus import corpus, documents, prose
+from trendwatch.llm import repeated_text
 from trendwatch.llm.repeated_text import remove_repeated_text
 
 
@@ -48,6 +50,29 @@ def test_shared_passages_of_every_length_around_the_limit(spark):
     check(spark, rows, 5)
 
 
+def test_contexts_with_many_phrases_are_not_sorted_in_one_task(spark, monkeypatch):
+    """A passage that follows a different text in each document."""
+    sort = repeated_text._sort_suffixes
+
+    def bounded(batches):
+        seen = Counter()
+
+        def counted():
+            for batch in batches:
+                seen.update(batch.column("context").to_pylist())
+                assert not seen or max(seen.values()) <= 5
+                yield batch
+
+        yield from sort(counted())
+
+    monkeypatch.setattr(repeated_text, "_sort_suffixes", bounded)
+    monkeypatch.setattr(repeated_text, "SORTED_PHRASES", 5)
+    rng = random.Random(4)
+    passage = " ".join(str(rng.random()) for _ in range(12))
+    rows = [(i, f"{rng.random()} {rng.random()} {passage[rng.randrange(9):]} {rng.random()}") for i in range(60)]
+    check(spark, rows + [(100 + i, text) for i, text in corpus()])
+
+
 def test_periodic_text(spark):
     check(spark, [(1, "ab" * 300), (2, "b" + "ab" * 60), (5, "xyz" * 50 + "ab" * 60), (9, "ab" * 49), (10, "ab" * 50)])
 

@@ -7,7 +7,8 @@ text the same way wherever it occurs. Most phrases are settled in the dictionary
 one seen before is removed, one whose trigger context is unique is kept. The rest, where
 repeated passages begin and end, are sorted by suffix, in corpus order among
 equal ones, and every suffix that agrees with an earlier one in its first ``LENGTH``
-bytes is removed.
+bytes is removed. Contexts with too many phrases to sort in one task are settled
+string by string instead: all strings are removed but the first of each kind.
 """
 
 from __future__ import annotations
@@ -127,6 +128,24 @@ def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["context", "id", "place", "bytes"])
 
 
+def _phrase_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Context, hash and place of each string in the open phrases of a document; a run of 0 marks the place as kept."""
+    for batch in batches:
+        for row in range(len(batch)):
+            sums = prefix_sums(np.frombuffer(batch.column("text")[row].as_buffer(), np.uint8))
+            found = batch.column("found")[row].values
+            place = found.field("place").to_numpy()
+            first, run = _read_place(place)
+            owner = np.repeat(np.arange(len(place)), run)
+            start = np.arange(len(owner)) - np.repeat(np.cumsum(run) - run, run) + first[owner]
+            yield pa.RecordBatch.from_arrays([
+                found.field("context").take(pa.array(owner)),
+                pa.array(substring_hashes(sums, start, start + LENGTH).view(np.int64)),
+                pa.array(np.full(len(owner), batch.column("id")[row].as_py())),
+                pa.array(start << (RUN_BITS + TAG_BITS) | place[owner] & (1 << TAG_BITS) - 1)],
+                names=["context", "string", "id", "place"])
+
+
 def repeated_suffixes(texts: list[bytes]) -> np.ndarray:
     """For each start of a full-length suffix, text by text, whether an earlier one agrees in ``LENGTH`` bytes."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -190,7 +209,13 @@ def _remove(with_text: bool):
                     first, run = _read_place(np.unique(found.to_numpy()))
                     steps = np.zeros(len(data) + 1, np.int64)
                     np.add.at(steps, first, 1)
-                    np.add.at(steps, first + run + LENGTH - 1, -1)
+                    np.add.at(steps, first + run, -1)
+                    repeated = np.cumsum(steps) > 0
+                    repeated[first[run == 0]] = False
+                    starts = np.flatnonzero(repeated)
+                    steps = np.zeros(len(data) + 1, np.int64)
+                    steps[starts] += 1
+                    steps[starts + LENGTH] -= 1
                     gone = np.cumsum(steps[:-1]) > 0
                     removed, spans = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -224,12 +249,23 @@ def remove_repeated_text(documents: DataFrame, text: str = "text", with_text: bo
     settled = stored(parsed.repartition("context").sortWithinPartitions("context", "phrase", "id", "place")
                      .mapInArrow(_settle, "id long, place long, context long, open boolean"), "phrases")
     tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("tag")
-    open_phrases = (settled.where("open").groupBy("id", tag)
-                    .agg(F.collect_list(F.struct("place", "context")).alias("found")))
-    edges = (rows.join(open_phrases, ["id", "tag"]).select("id", "text", "found")
+    large = stored(settled.where("open").groupBy("context").count().where(F.col("count") > SORTED_PHRASES)
+                   .select("context"), "large-contexts")
+
+    def with_texts(phrases: DataFrame) -> DataFrame:
+        found = phrases.groupBy("id", tag).agg(F.collect_list(F.struct("place", "context")).alias("found"))
+        return rows.join(found, ["id", "tag"]).select("id", "text", "found")
+
+    edges = (with_texts(settled.where("open").join(large, "context", "left_anti"))
              .mapInArrow(_phrase_texts, "context long, id long, place long, bytes binary")
              .repartition("context").sortWithinPartitions("context", "id", "place")
              .mapInArrow(_sort_suffixes, "id long, place long"))
+    if not large.isEmpty():
+        spread = settled.where("open").join(large, "context", "left_semi")
+        # Equal strings are combined before the shuffle, and different ones of a context go to different tasks.
+        kept = (with_texts(spread).mapInArrow(_phrase_strings, "context long, string long, id long, place long")
+                .groupBy("context", "string").agg(F.min(F.struct("id", "place")).alias("first")).select("first.*"))
+        edges = edges.union(spread.select("id", "place")).union(kept)
     places = (settled.where("not open").select("id", "place").union(edges)
               .groupBy("id", tag).agg(F.collect_list("place").alias("places")))
     return rows.join(places, ["id", "tag"], "left").select("doc_id", "text", "places").mapInArrow(_remove(with_text), RESULT)
