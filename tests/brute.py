@@ -9,6 +9,7 @@ import hashlib
 import json
 import math
 import re
+from decimal import Decimal
 from datetime import datetime
 
 INT_MIN, INT_MAX = -2**31, 2**31 - 1
@@ -122,7 +123,7 @@ def score(rows: list[dict]) -> dict:
     return {r["msg_id"]: (pred(r), rmse, r2, "model") for r in rows}
 
 
-CELL = re.compile(r"^[+-]?[0-9]+(\.0+)?$")
+CELL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
 
 
 def cell_int(text):
@@ -132,8 +133,8 @@ def cell_int(text):
     t = text.strip()
     if not CELL.match(t):
         return None
-    v = int(t.split(".")[0])
-    return v if INT_MIN <= v <= INT_MAX else None
+    v = Decimal(t)
+    return int(v) if v == int(v) and INT_MIN <= v <= INT_MAX else None
 
 
 def landed_valid(row) -> bool:

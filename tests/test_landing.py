@@ -83,6 +83,24 @@ def test_cell_typing(spark, cells):
     assert typed[("Д Кириллица", "/landing/reports/2026-05-15/c.CSV")].year is None
 
 
+def test_cells_hold_numbers_in_any_notation(spark):
+    # Made-up cells: whole values in several notations, then text that is no whole number.
+    whole = {"1e3": 1000, "1.5E1": 15, "+7": 7, "120e-1": 12, "-2147483648": -2147483648, " 3.000 ": 3}
+    other = ["1e-1", "2147483648", "1e10", "e3", "1e", ".", "", "0x10", "12d", "1 2", "Infinity"]
+    rows = spark.createDataFrame([("A", "AAA", cell, cell) for cell in [*whole, *other]],
+                                 "entity string, code string, year string, reported_deaths string")
+    typed = M.type_snapshot_cells(rows).collect()
+    assert [r.year for r in typed] == [*whole.values(), *[None] * len(other)]
+    sent = M.encode_snapshot_messages(M.stamp_send_time(rows, "2026-01-01T00:00:00"))
+    assert [json.loads(bytes(r.value))["Year"] for r in sent.collect()] == [*whole.values(), *other]
+
+
+def test_latest_day_with_a_snapshot_file(spark, cells):
+    assert L.latest_snapshot_date(cells) == OTHER
+    assert L.latest_snapshot_date(cells.filter("file_path not like '%a.csv'")) == DAY
+    assert L.latest_snapshot_date(cells.filter("file_path like '%notes%'")) is None
+
+
 def test_ingest_day_splits_valid_and_quarantine(spark, cells, scratch):
     root = os.path.join(scratch, "landing")
     _landed(spark, cells, root)

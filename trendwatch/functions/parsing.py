@@ -15,8 +15,8 @@ ISO_NAIVE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 # "12d" or "0x1F", which a plain cast to double would also accept, is not one.
 NUMBER_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
-# A whole number as a CSV cell: optional sign, digits, optional zero fraction.
-WHOLE_CELL_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# A decimal number as a CSV cell, with an optional sign, fraction and exponent.
+NUMBER_CELL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def json_string(variant: Column) -> Column:
@@ -37,14 +37,14 @@ def json_number_whole_int(text: Column) -> Column:
 
 
 def cell_whole_int(cell: Column) -> Column:
-    """A CSV cell as an int: surrounding white space ignored, ``12.0`` allowed.
+    """A CSV cell as an int when it is a decimal number with a whole value, such as ``12``, ``12.0`` or ``1e3``.
 
-    Blank cells, ``NaN``, ``1,234``, ``12.5``, header text and values outside
-    the 32-bit range give null.
+    Surrounding white space is ignored. Blank cells, ``NaN``, ``1,234``,
+    ``12.5``, header text and values outside the 32-bit range give null.
     """
     trimmed = F.regexp_replace(cell, r"^\s+|\s+$", "")
-    digits = F.regexp_replace(trimmed, r"\.0+$", "")
-    return F.when(trimmed.rlike(WHOLE_CELL_PATTERN), digits.try_cast("int"))
+    number = F.when(trimmed.rlike(NUMBER_CELL_PATTERN), trimmed.try_cast("decimal(38,18)"))
+    return F.when((number == F.floor(number)) & number.between(INT_MIN, INT_MAX), number.cast("int"))
 
 
 def naive_iso_time(text: Column) -> Column:

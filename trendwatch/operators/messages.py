@@ -120,7 +120,7 @@ def type_snapshot_cells(cells: DataFrame) -> DataFrame:
     """Type the text cells of landed snapshot rows and flag valid ones.
 
     entity and code are kept exactly; year and count become ints when the
-    cell is a whole 32-bit number (white space ignored, ``12.0`` allowed).
+    cell is a whole 32-bit number (white space ignored, ``12.0`` and ``1e3`` allowed).
     ``valid`` applies the same rules as the message decoder.
     """
     year = cell_whole_int(F.col(S.YEAR))

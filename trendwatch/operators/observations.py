@@ -90,14 +90,14 @@ def approx_top_senders(valid: DataFrame, k: int = 10, min_share: float = 0.01,
 
     The sketch is built per partition and merged, so no per-entity shuffle is
     needed; tracking ``max_items_tracked`` items bounds each estimate's error
-    to a small fraction of all messages. Entities estimated below
-    ``min_share`` of all messages are left out.
+    to a small fraction of all messages. Only entities estimated
+    above ``min_share`` of all messages are returned.
     """
     sketch = valid.agg(
         F.expr(f"approx_top_k({S.ENTITY}, {int(k)}, {int(max_items_tracked)})").alias("top"),
         F.count(F.lit(1)).alias("n"))
     items = sketch.select("n", F.explode("top").alias("t"))
-    return (items.filter(F.col("t.count") >= F.col("n") * F.lit(min_share))
+    return (items.filter(F.col("t.count") > F.col("n") * F.lit(min_share))
             .select(F.col("t.item").alias(S.ENTITY), F.col("t.count").cast("bigint").alias("messages")))
 
 
