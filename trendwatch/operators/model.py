@@ -12,10 +12,10 @@ in population moments of the training rows::
 so a fit is a distributed aggregate instead of an iterative optimiser. One
 pass over the rows builds per (group, year, side) summaries; every group's
 fit, its clipped test predictions and its hold-out errors follow exactly from
-those small summaries. With no group columns the fitted one-row model is read
-once and applied as literals, as an MLlib model's coefficients are; with
-group columns the model table is joined on the group key, broadcast when a
-row count shows it is small.
+those small summaries. small summaries. With no group columns the fitted one-row model is read once
+and applied as literals, as an MLlib model's coefficients are; with group
+columns the model table is stored and joined on the group key, and Spark picks
+the join from the table's size.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwatch import schema as S
-from trendwatch.session import materialize
+from trendwatch.session import materialize, stored_table
 from trendwatch.functions.numeric import SPLIT_SEED, TRAIN_PERCENT, clip_below, train_flag
 
 #: Elastic-net parameters of the trend model.
@@ -38,10 +38,6 @@ FALLBACK_FACTOR = 1.05
 MODEL = "model"
 FALLBACK = "fallback"
 
-#: Largest per-group model table (rows) that is broadcast to the rows it
-#: scores; a model row is a few numbers, so this stays well under 100 MB.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def assemble_features(df: DataFrame, cols: Sequence[str] = (S.YEAR,), out: str = "features") -> DataFrame:
     """Add an MLlib feature vector of ``cols``, for use with MLlib estimators."""
@@ -58,7 +54,7 @@ def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN
 
 def year_stats(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
                train: str = "is_train") -> DataFrame:
-    """Per (group, year, side): row count, mean count and centred sum of squares.
+    """Per (group, year, side): row count, sum, mean and centred sum of squares of the counts.
 
     This is the only pass over the rows a fit and its evaluation need: a
     prediction depends on the row only through its group and year, so every
@@ -67,7 +63,7 @@ def year_stats(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str =
     """
     yy = F.col(y).cast("double")
     return df.groupBy(*by, F.col(x).cast("double").alias("_x"), F.col(train).alias("_train")).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(yy).alias("_my"),
+        F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_sum"), F.avg(yy).alias("_my"),
         (F.var_pop(yy) * F.count(F.lit(1))).alias("_m2"))
 
 
@@ -97,7 +93,8 @@ def _moments_from_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     return centred.groupBy(*by).agg(*agg) if by else centred.agg(*agg)
 
 
-def _line(reg: float, l1_ratio: float) -> tuple[Column, Column]:
+def line_from_moments(reg: float = REG_PARAM, l1_ratio: float = L1_RATIO) -> tuple[Column, Column]:
+    """Slope and intercept from the columns rows, _mx, _my (means) and _sxx, _syy, _sxy (centred sums)."""
     n = F.col("rows").cast("double")
     sx = F.sqrt(F.try_divide(F.col("_sxx"), n))
     sy = F.sqrt(F.try_divide(F.col("_syy"), n))
@@ -130,7 +127,7 @@ def models_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG
     instead of their group's own fit.
     """
     moments = _moments_from_stats(stats, by)
-    slope, intercept = _line(reg, l1_ratio)
+    slope, intercept = line_from_moments(reg, l1_ratio)
     fitted = moments.select(*by, F.when(F.col("rows") > 0, slope).alias("slope"),
                             F.when(F.col("rows") > 0, intercept).alias("intercept"),
                             "rows", "test_rows", "_sst")
@@ -185,7 +182,7 @@ def fit_from_stats(stats: DataFrame, by: Sequence[str] = (), reg: float = REG_PA
                    l1_ratio: float = L1_RATIO) -> DataFrame:
     """Slope, intercept and training rows per group with training rows."""
     moments = _moments_from_stats(stats.filter(F.col("_train")), by)
-    slope, intercept = _line(reg, l1_ratio)
+    slope, intercept = line_from_moments(reg, l1_ratio)
     return (moments.filter(F.col("rows") > 0)
             .select(*by, slope.alias("slope"), intercept.alias("intercept"), "rows"))
 
@@ -210,11 +207,10 @@ def _attach(df: DataFrame, table: DataFrame, by: Sequence[str], columns: Sequenc
     Without group columns ``table`` is a one-row model (a fitted line and
     its metrics): it is read once and its values become literals, as a
     fitted estimator's coefficients do, so nothing is joined.
-    With group columns the per-group table is joined on the key. It is
-    broadcast when it has at most ``MAX_BROADCAST_GROUPS`` rows (counted
-    first; the table is derived from checkpointed summaries, so counting is
-    cheap); a larger table is joined by shuffling both sides, and adaptive
-    execution splits the partitions of hot groups.
+    With group columns the per-group table is joined on the key. It is stored
+    first, so that Spark knows its size and broadcasts it only when it is
+    small; otherwise both sides are shuffled, and adaptive execution splits the
+    partitions of hot groups.
     """
     if not by and small:
         # Both sides are small summaries: the one-row table is broadcast to
@@ -229,12 +225,7 @@ def _attach(df: DataFrame, table: DataFrame, by: Sequence[str], columns: Sequenc
         types = dict(table.select(*columns).dtypes)
         return df.withColumns({c: F.lit(values[c]).cast(types[c]) for c in columns})
     side = table.select(*by, *columns)
-    if small:
-        # Summary joined to summary: adaptive execution picks the strategy.
-        return df.join(side, on=list(by), how=how)
-    if side.count() <= MAX_BROADCAST_GROUPS:
-        side = F.broadcast(side)
-    return df.join(side, on=list(by), how=how)
+    return df.join(side if small else stored_table(side, "models"), on=list(by), how=how)
 
 
 def predict(df: DataFrame, model: DataFrame, by: Sequence[str] = (), x: str = S.YEAR,
@@ -282,6 +273,20 @@ def fallback_predict(df: DataFrame, y: str = S.REPORTED, factor: float = FALLBAC
     })
 
 
+def yearly_scores(stats: DataFrame, factor: float = FALLBACK_FACTOR) -> DataFrame:
+    """Reported and predicted totals per year of one batch, as :func:`score_batch` would score its rows.
+
+    ``stats`` are the batch's :func:`year_stats` without group columns. All rows
+    of a year get the same prediction, so the rows themselves are not needed.
+    Columns: year, reported_deaths and predicted_deaths (sums).
+    """
+    scored = _attach(stats, models_from_stats(stats), (), ("slope", "intercept", "usable"), small=True)
+    line = clip_below(F.col("intercept") + F.col("slope") * F.col("_x"))
+    total = F.when(F.col("usable"), F.col("_n") * line).otherwise(F.col("_sum") * F.lit(float(factor)))
+    return scored.select(F.col("_x").cast("int").alias(S.YEAR), F.col("_sum").alias(S.REPORTED),
+                         total.alias(S.PREDICTED))
+
+
 def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str = S.REPORTED,
                 train: str = "is_train", reg: float = REG_PARAM, l1_ratio: float = L1_RATIO,
                 factor: float = FALLBACK_FACTOR, input_is_stored: bool = False) -> DataFrame:
@@ -294,12 +299,11 @@ def score_batch(df: DataFrame, by: Sequence[str] = (), x: str = S.YEAR, y: str =
     the fallback ``factor * y`` with null metrics and method 'fallback'.
     Adds predicted_deaths, model_rmse, model_r2 and method to the input.
 
-    The input is computed once and checkpointed (unless ``input_is_stored``
-    says the caller already persisted it in memory); the per-year summaries
-    the models are built from and the scoring of every row both read that copy.
+    Only the per-year summaries that the models are built from are stored. The
+    rows are read once for them and again when the scores are, so storage does
+    not grow with the batch. ``input_is_stored`` says that the caller holds the
+    rows in memory, and the summaries are then taken from there as needed.
     """
-    if not input_is_stored:
-        df = materialize(df)
     models = group_models(df, by, x, y, train, reg, l1_ratio, input_in_memory=input_is_stored)
     carried = ("slope", "intercept", S.RMSE, S.R2, "usable")
     with_model = _attach(df, models, by, carried)

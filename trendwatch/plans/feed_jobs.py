@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwatch import schema as S
+from trendwatch.operators import episodes, forecasts
 from trendwatch.operators import messages as M
 from trendwatch.operators import model as ML
 from trendwatch.operators import observations as O
 from trendwatch.operators import reports as R
+from trendwatch.operators.names import standard_names
 from trendwatch.sources.feed import read_topic_dump
-from trendwatch.session import materialize, work_dir
+from trendwatch.session import materialize, stored_table, work_dir
 from trendwatch.streaming.latest import upsert_chunk
 from trendwatch.streaming.tables import VersionedTable
 from trendwatch.sources.tables import table_path
@@ -172,8 +174,8 @@ def score_feed_by_broker_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly reported totals against the pooled trend, smoothed over five rows."""
-    scored = ML.score_batch(split_feed(spark, tables_dir))
-    return R.moving_average(R.yearly_trend(scored))
+    stats = materialize(ML.year_stats(split_feed(spark, tables_dir)))
+    return R.moving_average(R.yearly_trend(ML.yearly_scores(stats)))
 
 
 def compare_pooled_vs_entity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,3 +256,33 @@ def feed_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.percentile_approx(lag, 0.5, 10000).alias("lag_p50_seconds"),
         F.percentile_approx(lag, 0.95, 10000).alias("lag_p95_seconds"),
     ))
+
+
+def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's unbroken runs of years with reported deaths, from the latest reports."""
+    return episodes.outbreak_episodes(latest_observations(spark, tables_dir))
+
+
+def forecast_next_years(spark: SparkSession, tables_dir: str, first_year: int = forecasts.FIRST_YEAR,
+                        horizon: int = forecasts.HORIZON) -> DataFrame:
+    """Each area's deaths in the years after the reported period, from the trend of its latest reports."""
+    return forecasts.forecast_years(latest_observations(spark, tables_dir), first_year, horizon)
+
+
+def backtest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How forecasts of each decade from earlier decades would have fared, against repeating the area's mean."""
+    return forecasts.backtest_decades(latest_observations(spark, tables_dir))
+
+
+def standardise_area_names(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every spelling of an area's name with its standard name.
+
+    The valid observations are written to ``out`` (by default a fresh folder)
+    with their standard names in place of the reported ones.
+    """
+    valid = valid_feed(spark, tables_dir)
+    names = stored_table(standard_names(valid), "standard-names")
+    renamed = valid.join(names.select(S.ENTITY, "standard_name"), S.ENTITY)
+    (renamed.withColumn(S.ENTITY, F.col("standard_name")).select(*valid.columns)
+     .write.mode("overwrite").parquet(out or work_dir(spark, "named-observations")))
+    return names

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for. Adaptive execution re-plans joins and
 #: shuffle sizes at run time and splits skewed join partitions; the session
@@ -81,6 +81,20 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Unlike a checkpoint, the stored files tell Spark the table's size, so it
+    can choose how to join it. The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
