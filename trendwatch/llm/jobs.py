@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendwatch.llm.bpe import decode_bpe, encode_bpe, read_tokenizer
 from trendwatch.llm.fingerprints import fingerprints_in_order
 from trendwatch.llm.licenses import find_licenses, sample_paragraphs, train_license_model
 from trendwatch.llm.mixing import mix_sources
@@ -84,6 +85,15 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_file: str | None
                           (F.xxhash64(decoded) == F.col("text_hash")).alias("restored"))
 
 
+def bpe_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's BPE token ids and of the text that they decode to."""
+    tokenizer = read_tokenizer(tokenizer_file)
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode_bpe(spark, tokenizer, F.col("text")).alias("ids"))
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                          F.sha2(decode_bpe(spark, tokenizer, F.col("ids")), 256).alias("decoded_sha256"))
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document; places count code points, ends are exclusive."""
     report = personal_data_report(read_table(spark, tables_dir, "documents"))
