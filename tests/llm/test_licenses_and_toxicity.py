@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import corpus, documents, prose
 from trendwatch.llm.licenses import find_licenses, sample_paragraphs, train_license_model
-from trendwatch.llm.toxicity import fit_classifier, toxicity_score, train
+from trendwatch.llm.toxicity import fit_classifier, tokens, toxicity_score, train
 
 
 def test_notices_are_found_and_prose_is_left_alone(spark):
@@ -34,7 +34,6 @@ def labelled(count, seed):
 def test_classifier_finds_held_out_texts():
     texts, labels = labelled(900, 1)
     model = train(pa.array(texts), labels)
-    from trendwatch.llm.toxicity import tokens
     held_out, truth = labelled(300, 2)
     tables = model.project()
     scores = np.concatenate([model.raw_scores(tables, ids, first) - model.thresholds[language]
@@ -65,3 +64,18 @@ def test_pipeline(spark, data_root):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.columns == [*[name for name in columns if name != "text"], "token_ids"]
     assert tokens.count() == docs.count()
+
+
+def test_a_score_depends_on_its_own_text_only():
+    # Made-up training texts: one word marks the toxic class.
+    texts = pa.array([f"some plain words {i}" for i in range(40)] + [f"some awful words {i}" for i in range(40)])
+    model = train(texts, np.repeat([0, 1], 40))
+
+    def scores(*texts):
+        return np.concatenate([model.raw_scores(model.tables, ids, first) for ids, first, _ in tokens(pa.array(texts))])
+
+    alone = scores("hello"), scores("hello you"), scores("awful")
+    for follower in ("awful", "plain words", ""):
+        assert scores("hello", follower)[0] == alone[0][0]
+        assert scores("hello you", follower)[0] == alone[1][0]
+    assert alone[2][0] > alone[0][0]
