@@ -34,7 +34,7 @@ SALTS = 16
 SET_BYTES = 5
 KEY_COLUMNS = "key long, place long, doc_id long, n_shingles long, component long"
 #: Members up to which all pairs of a bucket meet in every round.
-ALL_MEET = 3
+ALL_MEET = 2
 #: Cells in which shingles are counted to tell rare from common ones.
 CELLS = 1 << 20
 
@@ -137,38 +137,55 @@ def _alike(likeness: Likeness, left: np.ndarray, right: np.ndarray) -> bool:
 
 
 def _similar(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets reach the threshold; an id that several texts share has several sets."""
+    """Keep the pairs whose full sets reach the threshold."""
     for batch in batches:
-        keep = []
-        for a, sets in zip(batch.column("a").to_pylist(), batch.column("sets"), strict=True):
-            left, right = [], []
-            for end in sets.as_py():
-                (left if end["doc_id"] == a else right).append(_set_of(end["shingles"]))
-            keep.append(any(_alike(likeness, one, other) for one in left for other in right))
+        keep = [_alike(likeness, _set_of(left.as_py()), _set_of(right.as_py()))
+                for left, right in zip(batch.column("left"), batch.column("right"), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _promising(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose MinHash values agree often enough to be worth the full comparison."""
+    """Keep the pairs whose MinHash values agree often enough to be worth the full comparison, with their agreement."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, likeness.hashes)
                        for side in ("left", "right"))
-        yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= likeness.least_agreement))
+        agreement = (left == right).mean(axis=1)
+        pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(agreement)],
+                                           names=["a", "b", "agreement"])
+        yield pairs.filter(pa.array(agreement >= likeness.least_agreement))
 
 
-def _linked(likeness: Likeness, sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b) that are similar enough on their full shingle sets."""
+def _likely(likeness: Likeness, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b, agreement) that are worth a full comparison."""
     left = members.select(F.col("doc_id").alias("a"), F.col("sketch").alias("left"))
     right = members.select(F.col("doc_id").alias("b"), F.col("sketch").alias("right"))
-    likely = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                    .mapInArrow(partial(_promising, likeness), "a long, b long"), "pairs")
-    # One pass over the sets serves both ends of the pairs; only sets of likely pairs travel on.
-    ends = likely.withColumn("doc_id", F.explode(F.array("a", "b")))
-    both = ends.join(sets, "doc_id").groupBy("a", "b").agg(
-        F.collect_set(F.struct("doc_id", "shingles")).alias("sets"))
+    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+                  .mapInArrow(partial(_promising, likeness), "a long, b long, agreement double"), "pairs")
+
+
+def _linked(likeness: Likeness, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough on their full shingle sets; an id that several texts share has several sets."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+    both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
     return stored(both.mapInArrow(partial(_similar, likeness), "a long, b long"), "similar")
 
 
+def _best_pairs(likely: DataFrame) -> DataFrame:
+    """For each document the pair whose MinHash values agree most; equal ones by the smaller ids."""
+    ends = likely.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("end"))
+    best = F.min_by(F.struct("a", "b"), F.struct(-F.col("agreement"), "a", "b"))
+    return ends.groupBy("end").agg(best.alias("pair")).select("pair.*").distinct()
+
+
+def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are not in one component yet."""
+    left = components.select(F.col("id").alias("a"), F.col("component").alias("left"))
+    right = components.select(F.col("id").alias("b"), F.col("component").alias("right"))
+    return (pairs.join(left, "a", "left").join(right, "b", "left")
+            .where("coalesce(left, a) <> coalesce(right, b)").select("a", "b"))
+
+
 def _in_company(likeness: Likeness, classes: DataFrame) -> DataFrame:
     """The representatives (doc_id, n_shingles, sketch) that share a table key with another one."""
     sketches = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "sketch")
@@ -275,6 +292,13 @@ def _remaining_candidates(likeness: Likeness, sets: DataFrame, labelled: DataFra
             .distinct())
 
 
+def _merged(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components (id, component) after adding links."""
+    if components is None:
+        return connected_components(links)
+    return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _links(likeness: Likeness, documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of the representatives' links: (id, component) of every linked one.
 
@@ -283,31 +307,36 @@ def _links(likeness: Likeness, documents: DataFrame, classes: DataFrame) -> Data
     is, a round makes at most five pairs per member, and similar documents meet
     in some thirty buckets. That joins most of what belongs together; the pairs
     of large buckets that have not met by then are compared at the end.
+
+    Full sets are costly to move, so a round first compares the most promising
+    pair of each document. That joins large groups with about one comparison a
+    member; of the other pairs only those between components are left.
     """
     members = _in_company(likeness, classes)
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
     sets = stored(documents.join(members.select("doc_id"), "doc_id", "left_semi")
-                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    compared = stored(_candidates(likeness, members.withColumn("component", F.col("doc_id")), 0), "candidates")
-    links = _linked(likeness, sets, members, compared)
-    turn = 0
+                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary").distinct(), "shingle-sets")
+    components, labelled, compared, turn = None, members.withColumn("component", F.col("doc_id")), None, 0
     while True:
-        turn += 1
-        components = connected_components(links)
+        fresh = _candidates(likeness, labelled, turn)
+        fresh = stored(fresh if compared is None else fresh.join(compared, ["a", "b"], "left_anti"), "candidates")
+        compared = fresh if compared is None else compared.union(fresh)
+        likely = _likely(likeness, members, fresh)
+        best = stored(_best_pairs(likely), "best-pairs")
+        found = _linked(likeness, sets, best)
+        news = not found.isEmpty()
+        if news or components is None:
+            components = _merged(components, found)
+        found = _linked(likeness, sets, _across(likely.join(best, ["a", "b"], "left_anti"), components))
+        if not found.isEmpty():
+            news, components = True, _merged(components, found)
         labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-        fresh = stored(_candidates(likeness, labelled, turn).join(compared, ["a", "b"], "left_anti"), "candidates")
-        found = _linked(likeness, sets, members, fresh)
-        compared = compared.union(fresh)
-        last = found.isEmpty()
-        if last:
-            rest = stored(_remaining_candidates(likeness, sets, labelled).join(compared, ["a", "b"], "left_anti"), "candidates")
-            found = _linked(likeness, sets, members, rest)
-            if found.isEmpty():
-                return components
-        links = components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found)
-        if last:
-            return connected_components(links)
+        turn += 1
+        if not news:
+            rest = _remaining_candidates(likeness, sets, labelled).join(compared, ["a", "b"], "left_anti")
+            found = _linked(likeness, sets, rest)
+            return components if found.isEmpty() else _merged(components, found)
 
 
 def _sizes_fit(likeness: Likeness, a: str, b: str) -> str:
