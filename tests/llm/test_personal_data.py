@@ -1,11 +1,12 @@
 """Personal data against the same patterns in plain Python. All addresses and numbers are made up for the test."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus, documents
-from trendwatch.llm.personal_data import KINDS, personal_data_report, redact, written
+from trendwatch.llm.personal_data import KINDS, base_spans, personal_data_report, redact, written
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -56,3 +57,15 @@ def test_redaction(spark):
     assert sorted((r.doc_id, r.text or "") for r in result.collect()) == [
         (1, "write to [email] or [ip]!"), (2, ""), (3, ""), (4, "nothing"), (4, "é [phone]")]
     assert redact(documents(spark, [])).count() == 0
+
+
+def test_a_text_of_very_many_spans_takes_linear_time(spark):
+    # Made-up addresses between short numbers, as in a long table of values.
+    text = " ".join(f"{k % 97}, user{k}@mail.example" if k % 4 == 0 else f"{k % 97}," for k in range(40_000))
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    expected = [(m.start(), 0, m.end()) for m in re.finditer(r"user[0-9]+@mail\.example", text)]
+    start = time.monotonic()
+    assert [tuple(span) for span in rows.select(base_spans(F.col("text"))).first()[0]] == expected
+    assert redact(rows).first()["text"] == re.sub(r"user[0-9]+@mail\.example", "[email]", text)
+    # Quadratic time would take many minutes.
+    assert time.monotonic() - start < 90

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwatch.llm.storage import stored
-from trendwatch.llm.text import let
+from trendwatch.llm.text import SCAN_BLOCK, let, scan
 
 #: Base patterns in the order in which equal starts are listed. Repeats are possessive and starts
 #: are anchored, which changes no match but keeps the search linear on very long runs.
@@ -39,25 +39,22 @@ PUBLIC_WORDS = "version|isbn|issn|doi|page|figure|commit|build|sha256|md5|http|h
 def spans(text: Column, pattern: str, before: int = 0) -> Column:
     """All matches of ``pattern`` from left to right: value, start, end (code points) and text before."""
     def located(matches: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-
         def placed(gaps: Column) -> Column:
-            def step(found: Column, i: Column) -> Column:
-                start = found["at"] + F.length(F.get(gaps, i))
+            def step(at: Column, i: Column) -> tuple[Column, Column]:
+                start = at + F.length(F.get(gaps, i))
                 end = start + F.length(F.get(matches, i))
-                span = F.struct(F.get(matches, i).alias("value"), start.alias("start"), end.alias("end"),
-                                F.right(F.get(gaps, i), F.lit(before)).alias("before"))
-                return F.struct(end.alias("at"), F.array_append(found["spans"], span).alias("spans"))
+                return end, F.struct(F.get(matches, i).alias("value"), start.alias("start"), end.alias("end"),
+                                     F.right(F.get(gaps, i), F.lit(before)).alias("before"))
 
-            empty = F.struct(F.lit(0).alias("at"), F.lit([]).cast(SPANS).alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), empty, step, lambda found: found["spans"])
+            return scan(F.size(matches), SPAN, step)
 
-        return F.when(F.size(matches) > 0, let(gaps, placed)).otherwise(F.lit([]).cast(SPANS))
+        return F.when(F.size(matches) > 0, let(F.split(text, pattern, -1), placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
-SPANS = "array<struct<value: string, start: int, end: int, before: string>>"
+SPAN = "struct<value: string, start: int, end: int, before: string>"
+PLACE = "struct<start: int, rank: int, end: int>"
 
 
 def digits(value: Column) -> Column:
@@ -88,7 +85,7 @@ def base_spans(text: Column) -> Column:
     """Spans of the four fixed kinds as an array of (start, rank, end), ordered; rank is the place in KINDS."""
     found = [_base_kind(text, rank, kind) for rank, kind in enumerate(PATTERNS)]
     needed = {0: F.contains(text, F.lit("@")), 3: F.contains(text, F.lit("+"))}
-    none = F.lit([]).cast("array<struct<start: int, rank: int, end: int>>")
+    none = F.array().cast(f"array<{PLACE}>")
     found = [F.when(needed[k], part).otherwise(none) if k in needed else part for k, part in enumerate(found)]
     return F.array_sort(F.concat(*found))
 
@@ -183,9 +180,20 @@ def train_span_classifier(found: DataFrame) -> SpanClassifier:
 
 def all_spans(classifier: SpanClassifier) -> Column:
     """Base spans and accepted candidates that overlap none of them, ordered, for rows of ``find_spans``."""
-    clear = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    added = F.filter("candidates", lambda span: classifier.accepts(span["features"]) & clear(span))
-    return F.array_sort(F.concat("base", F.transform(added, lambda span: _place(span, span["rank"]))))
+    accepted = F.filter("candidates", lambda span: classifier.accepts(span["features"]))
+
+    def clear(found: Column) -> Column:
+        def step(reach: Column, i: Column) -> tuple[Column, Column]:
+            span, after = F.get(found, i), F.get(found, i + 1)
+            base = span["rank"] < len(PATTERNS)
+            # Candidates do not overlap each other, so of the later spans only the next one can reach into this one.
+            free = (reach <= span["start"]) & F.coalesce(
+                (after["rank"] >= len(PATTERNS)) | (after["start"] >= span["end"]), F.lit(True))
+            return F.when(base, F.greatest(reach, span["end"])).otherwise(reach), F.when(base | free, span)
+
+        return F.filter(scan(F.size(found), PLACE, step), lambda span: span.isNotNull())
+
+    return let(F.array_sort(F.concat("base", F.transform(accepted, lambda span: _place(span, span["rank"])))), clear)
 
 
 def count_of(found: Column, kind: str) -> Column:
@@ -210,16 +218,27 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     kinds = F.array(*map(F.lit, KINDS))
 
     def clean(spans: Column) -> Column:
-        def step(done: Column, span: Column) -> Column:
-            fresh = span["start"] >= done["at"]
-            gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
-                fresh, F.concat(done["text"], gap, F.lit("["), F.get(kinds, span["rank"]), F.lit("]")))
-                .otherwise(done["text"]).alias("text"))
-
-        whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                            lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-        return F.when(F.size(spans) > 0, whole).otherwise(F.col("text"))
+        def disjoint(reach: Column, i: Column) -> tuple[Column, Column]:
+            """The kind of each span that starts a new stretch, with the end of the stretch before it."""
+            span = F.get(spans, i)
+            return F.greatest(reach, span["end"]), F.when(span["start"] >= reach, F.struct(
+                span["start"].alias("start"), span["rank"].alias("rank"), reach.alias("end")))
+
+        def written_out(stretches: Column) -> Column:
+            # A text is cut into blocks first, as every substring is counted off from the start of its string.
+            def block(first: Column) -> Column:
+                own = F.slice(stretches, first + 1, F.lit(SCAN_BLOCK))
+                start, stop = F.get(stretches, first)["end"], F.element_at(own, -1)["start"]
+                return let(F.substring(F.col("text"), start + 1, stop - start), lambda part: F.array_join(F.transform(
+                    own, lambda s: F.concat(F.substring(part, s["end"] - start + 1, s["start"] - s["end"]),
+                                            F.lit("["), F.get(kinds, s["rank"]), F.lit("]"))), ""))
+
+            blocks = F.transform(F.sequence(F.lit(0), F.size(stretches) - 1, F.lit(SCAN_BLOCK)), block)
+            rest = F.substring(F.col("text"), F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length("text"))
+            return F.concat(F.array_join(blocks, ""), rest)
+
+        stretches = F.filter(scan(F.size(spans), PLACE, disjoint), lambda s: s.isNotNull())
+        return F.when(F.size(spans) > 0, let(stretches, written_out)).otherwise(F.col("text"))
 
     cleaned = found.withColumn("cleaned", let(all_spans(classifier), clean))
     return cleaned.select(*[F.col("cleaned").alias(name) if name == text else F.col(f"row.{name}") for name in columns])

@@ -17,6 +17,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+#: Steps of a scan whose results are put together at once.
+SCAN_BLOCK = 256
+
+
+def scan(count: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The results of ``step(state, i)`` for i from 0 to ``count`` - 1, an array of SQL type ``kind``.
+
+    A step returns the next state, an int that starts at 0, and a result.
+    Results are gathered block by block: appending each to one long array would
+    copy that array every time, and take quadratic time.
+    """
+    def gather(state: Column, steps: Column) -> Column:
+        def one(done: Column, i: Column) -> Column:
+            after, result = step(done["state"], i)
+            return F.struct(after.cast("int").alias("state"), F.array_append(done["found"], result).alias("found"))
+
+        return F.aggregate(steps, F.struct(state.alias("state"), F.array().cast(f"array<{kind}>").alias("found")), one)
+
+    def block(done: Column, first: Column) -> Column:
+        steps = F.sequence(first, F.least(first + SCAN_BLOCK, count) - 1)
+        return let(gather(done["state"], steps), lambda part: F.struct(
+            part["state"].alias("state"), F.array_append(done["blocks"], part["found"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("state"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+    whole = F.aggregate(F.sequence(F.lit(0), count - 1, F.lit(SCAN_BLOCK)), start, block, lambda done: F.flatten(done["blocks"]))
+    return F.when(count > 0, whole).otherwise(F.array().cast(f"array<{kind}>"))
+
+
 def word_array(text: Column) -> Column:
     """The words of a text in order; an empty array for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), lambda word: word != "")
