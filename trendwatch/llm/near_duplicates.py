@@ -137,10 +137,14 @@ def _alike(likeness: Likeness, left: np.ndarray, right: np.ndarray) -> bool:
 
 
 def _similar(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets reach the threshold."""
+    """Keep the pairs whose full sets reach the threshold; an id that several texts share has several sets."""
     for batch in batches:
-        keep = [_alike(likeness, _set_of(left.as_py()), _set_of(right.as_py()))
-                for left, right in zip(batch.column("left"), batch.column("right"), strict=True)]
+        keep = []
+        for a, sets in zip(batch.column("a").to_pylist(), batch.column("sets"), strict=True):
+            left, right = [], []
+            for end in sets.as_py():
+                (left if end["doc_id"] == a else right).append(_set_of(end["shingles"]))
+            keep.append(any(_alike(likeness, one, other) for one in left for other in right))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -164,10 +168,11 @@ def _likely(likeness: Likeness, members: DataFrame, pairs: DataFrame) -> DataFra
 
 
 def _linked(likeness: Likeness, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their full shingle sets; an id that several texts share has several sets."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    """The pairs (a, b) that are similar enough on their full shingle sets."""
+    # One pass over the sets serves both ends of the pairs; only sets of these pairs travel on.
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    both = ends.join(sets, "doc_id").groupBy("a", "b").agg(
+        F.collect_set(F.struct("doc_id", "shingles")).alias("sets"))
     return stored(both.mapInArrow(partial(_similar, likeness), "a long, b long"), "similar")
 
 
@@ -315,7 +320,7 @@ def _links(likeness: Likeness, documents: DataFrame, classes: DataFrame) -> Data
     members = _in_company(likeness, classes)
     # Texts are shuffled once, here; the rounds only read the sets of documents that have company.
     sets = stored(documents.join(members.select("doc_id"), "doc_id", "left_semi")
-                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary").distinct(), "shingle-sets")
+                  .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
     components, labelled, compared, turn = None, members.withColumn("component", F.col("doc_id")), None, 0
     while True:
         fresh = _candidates(likeness, labelled, turn)
