@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwatch import schema as S
-from trendwatch.operators import alerts, history, levels, recovery
+from trendwatch.operators import alerts, history, levels, recovery, risk
 from trendwatch.operators.names import standard_names
 from trendwatch.operators.observations import OBSERVATION_KEY, recency, upsert_latest
 from trendwatch.plans.feed_jobs import latest_observations, store_decoded_feed, valid_feed
@@ -25,6 +25,11 @@ def outbreak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.outbreak_alerts(latest_observations(spark, tables_dir))
 
 
+def outbreak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each area was to report deaths in the last ten years, as seen from the years before."""
+    return risk.outbreak_risk(latest_observations(spark, tables_dir))
+
+
 def update_history(reports: VersionedTable, periods: VersionedTable, chunk: DataFrame) -> DataFrame:
     """Add a chunk of valid observations to the history and return it as stored.
 
