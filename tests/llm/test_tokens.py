@@ -1,14 +1,10 @@
-"""Token ids against the SentencePiece library, exact round trips, and chunked against whole encoding."""
-
-import struct
+"""Token ids against the best of all segmentations, exact round trips, and chunked against whole encoding."""
 
 import pytest
-import sentencepiece
 
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.tokens import (
-    NO_PIECE,
-    SCALE,
+    IMPOSSIBLE,
     SPACE,
     decode_tokens,
     edge_states,
@@ -27,46 +23,34 @@ def model():
 
 def total(vocabulary, ids):
     """Score of a segmentation; bytes count as unknown characters, by their first byte."""
-    value = {struct.unpack("i", found[1])[0]: found[0] for found in vocabulary.scores.values() if found != NO_PIECE}
-    return sum(value.get(i, vocabulary.unknown if vocabulary.pieces[i][0] & 0xC0 != 0x80 else 0) for i in ids)
-
-
-def unigram_model(vocabulary):
-    """The same pieces and scores as a unigram model in SentencePiece's own file format."""
-    def number(n):
-        out = b""
-        while n > 127:
-            out, n = out + bytes([n & 127 | 128]), n >> 7
-        return out + bytes([n])
-
-    def part(tag, data):
-        return number(tag << 3 | 2) + number(len(data)) + data
-
-    bytes_, found = {i: b for b, i in enumerate(vocabulary.byte_ids)}, {}
-    for piece, entry in vocabulary.scores.items():
-        if entry != NO_PIECE:
-            found[struct.unpack("i", entry[1])[0]] = (piece, entry[0] / SCALE)
-    out = b""
-    for i in range(len(vocabulary.pieces)):
-        if i in found:
-            piece, score, kind = *found[i], 1
-        else:
-            piece, score, kind = (f"<0x{bytes_[i]:02X}>", 0.0, 6) if i in bytes_ else (("<unk>", "<s>", "</s>")[i], 0.0, 2 if i == 0 else 3)
-        out += part(1, part(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + number(kind))
-    trainer = b"\x18\x01" + number(35 << 3) + b"\x01"  # unigram, byte fallback
-    normalizer = part(1, b"identity") + b"\x18\x01\x20\x00\x28\x01"
-    return out + part(2, trainer) + part(3, normalizer)
-
-
-def test_paths_are_as_good_as_the_library_finds(model):
+    score = 0
+    for i in ids:
+        piece = vocabulary.library.id_to_piece(int(i))
+        score += vocabulary.scores.get(piece, vocabulary.unknown if vocabulary.pieces[i][0] & 0xC0 != 0x80 else 0)
+    return score
+
+
+def best_total(vocabulary, escaped):
+    """Highest score of any segmentation, tried piece by piece."""
+    best = [0]
+    for end in range(1, len(escaped) + 1):
+        ways = [best[end - 1] + vocabulary.unknown]
+        for start in range(max(end - vocabulary.longest, 0), end):
+            score = vocabulary.scores.get(escaped[start:end], IMPOSSIBLE)
+            if score > IMPOSSIBLE:
+                ways.append(best[start] + score)
+        best.append(max(ways))
+    return best[-1]
+
+
+def test_no_segmentation_is_better(model):
     vocabulary = load_vocabulary(model)
-    library = sentencepiece.SentencePieceProcessor(model_proto=unigram_model(vocabulary))
     for _, text in corpus():
         if text and len(text) < 5000:
-            own = vocabulary.encode(SPACE + escape(text)).tolist()
-            theirs = library.encode(text)
-            assert vocabulary.decode(own) == text
-            assert abs(total(vocabulary, own) - total(vocabulary, theirs)) <= 1e-4 * abs(total(vocabulary, own))
+            escaped = SPACE + escape(text)
+            ids = vocabulary.encode(escaped)
+            assert vocabulary.decode(ids) == text
+            assert total(vocabulary, ids) == pytest.approx(best_total(vocabulary, escaped), rel=1e-7)
 
 
 @pytest.mark.parametrize("size", [1, 3, 17, 40])

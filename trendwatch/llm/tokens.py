@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -22,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from trendwatch.llm.storage import stored
 
@@ -31,8 +34,6 @@ SPACE = "▁"
 #: Stands for a U+2581 of the text itself; a lone surrogate occurs in no valid text.
 LITERAL = "\ud800"
 IMPOSSIBLE = -(1 << 60)
-#: Entry of a string that only begins some piece.
-NO_PIECE = (IMPOSSIBLE, b"")
 SCALE = 1 << 20
 UNKNOWN_PENALTY = 10
 #: Spaces before a word belong to it; no piece reaches past these units.
@@ -49,28 +50,19 @@ class Vocabulary:
     """Pieces of a SentencePiece model with whole-number scores, so that sums do not depend on their order."""
 
     pieces: list[bytes]
-    scores: dict[str, tuple[int, bytes]]
+    #: By piece; ``IMPOSSIBLE`` for a string that only begins some piece.
+    scores: dict[str, int]
     byte_ids: list[int]
     longest: int
     unknown: int
+    library: SentencePieceProcessor = field(repr=False)
     known: dict[str, bytes] = field(default_factory=dict, repr=False)
     pool: np.ndarray | None = None
 
-    def segment(self, unit: str) -> bytes:
-        """Ids (int32 bytes) on the best path through ``unit``."""
-        _, back = self.paths(unit, 0, len(unit))
-        parts, at = [], len(unit)
-        while at:
-            piece = unit[back[at] : at]
-            score, ids = self.scores.get(piece, NO_PIECE)
-            parts.append(ids if score > IMPOSSIBLE else self.bytes_of(piece))
-            at = back[at]
-        return b"".join(reversed(parts))
-
-    def paths(self, text: str, start: int, stop: int) -> tuple[list[int], list[int]]:
-        """Best score from ``start`` to every position, by pieces that begin before ``stop``; and the steps before."""
+    def paths(self, text: str, start: int, stop: int) -> list[int]:
+        """Best score from ``start`` to every position, by pieces that begin before ``stop``."""
         size = len(text)
-        best, back = [IMPOSSIBLE] * (size + 1), [0] * (size + 1)
+        best = [IMPOSSIBLE] * (size + 1)
         best[start] = 0
         get = self.scores.get
         for i in range(start, stop):
@@ -79,31 +71,26 @@ class Vocabulary:
                 continue
             j = i + 1
             found = get(text[i:j])
-            if (found is None or found[0] == IMPOSSIBLE) and here + self.unknown > best[j]:
-                best[j], back[j] = here + self.unknown, i
+            if found is None or found == IMPOSSIBLE:
+                best[j] = max(best[j], here + self.unknown)
             while found is not None:
-                score = here + found[0]
-                if score > best[j]:
-                    best[j] = score
-                    back[j] = i
+                best[j] = max(best[j], here + found)
                 j += 1
                 if j > size:
                     break
                 found = get(text[i:j])
-        return best, back
-
-    def bytes_of(self, character: str) -> bytes:
-        data = (SPACE if character == LITERAL else character).encode()
-        return np.array([self.byte_ids[value] for value in data], np.int32).tobytes()
+        return best
 
     def encode(self, escaped: str) -> np.ndarray:
-        """Ids of a text whose spaces are escaped."""
+        """Ids of a text whose spaces are escaped. Words not seen before are segmented by the library."""
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
+        if LITERAL not in known:
+            known[LITERAL] = array("i", [self.byte_ids[value] for value in SPACE.encode()]).tobytes()
         units = UNIT.findall(escaped)
-        for unit in set(units).difference(known):
-            known[unit] = self.segment(unit)
+        new = list(set(units).difference(known))
+        known.update(zip(new, (array("i", ids).tobytes() for ids in self.library.encode(new, num_threads=1)), strict=True))
         return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
@@ -124,15 +111,18 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     Scores of a unigram model are used as they are. A merge-based model stores
     ranks; these are turned into log probabilities by Zipf's law.
     """
-    import sentencepiece
-
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    processor = SentencePieceProcessor(model_proto=model)
     count = processor.vocab_size()
     normal = [i for i in range(count) if not (processor.is_control(i) or processor.is_unknown(i)
                                               or processor.is_byte(i) or processor.is_unused(i))]
     ranks = all(float(processor.get_score(i)).is_integer() for i in normal)
     total = log(log(count) + 0.5772)
-    scores: dict[str, tuple[int, bytes]] = {}
+    # The same pieces as a model that takes the best path and leaves spaces and characters as they are.
+    unigram = ModelProto.FromString(model)
+    unigram.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    unigram.normalizer_spec.CopyFrom(NormalizerSpec(
+        name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False))
+    scores: dict[str, int] = {}
     pieces, byte_ids, longest = [b""] * count, [0] * 256, 1
     for i in range(count):
         piece = processor.id_to_piece(i)
@@ -145,12 +135,14 @@ def load_vocabulary(model: bytes) -> Vocabulary:
             raise ValueError(f"piece {i} reaches across words or lines")
         pieces[i] = piece.replace(SPACE, " ").encode()
         value = -log(1 - score) - total if ranks else score
-        scores[piece] = (round(value * SCALE), np.array([i], np.int32).tobytes())
+        scores[piece] = round(value * SCALE)
+        unigram.pieces[i].score = value
         longest = max(longest, len(piece))
         for end in range(1, len(piece)):
-            scores.setdefault(piece[:end], NO_PIECE)
-    lowest = min(found[0] for found in scores.values() if found != NO_PIECE)
-    return Vocabulary(pieces, scores, byte_ids, longest, lowest - UNKNOWN_PENALTY * SCALE)
+            scores.setdefault(piece[:end], IMPOSSIBLE)
+    lowest = min(score for score in scores.values() if score > IMPOSSIBLE)
+    return Vocabulary(pieces, scores, byte_ids, longest, lowest - UNKNOWN_PENALTY * SCALE,
+                      SentencePieceProcessor(model_proto=unigram.SerializeToString()))
 
 
 @cache
@@ -178,7 +170,7 @@ def transfer_matrix(vocabulary: Vocabulary, chunk: str, ahead: str) -> np.ndarra
     units = [match.end() for match in UNIT.finditer(chunk)]
     head, tail = (units[0], units[-2]) if len(units) > 2 else (len(chunk), 0)
     if tail:
-        end, _ = vocabulary.paths(text[tail:], 0, len(chunk) - tail)
+        end = vocabulary.paths(text[tail:], 0, len(chunk) - tail)
         ends = end[len(chunk) - tail :]
     for entry in range(size):
         if entry >= len(chunk):
@@ -186,10 +178,10 @@ def transfer_matrix(vocabulary: Vocabulary, chunk: str, ahead: str) -> np.ndarra
                 matrix[entry, entry - len(chunk)] = 0
             continue
         if tail:
-            start = vocabulary.paths(text[:head], entry, head)[0][head] if entry <= head else IMPOSSIBLE
+            start = vocabulary.paths(text[:head], entry, head)[head] if entry <= head else IMPOSSIBLE
             scores = [start + value if min(start, value) > IMPOSSIBLE else IMPOSSIBLE for value in ends]
         else:
-            scores = vocabulary.paths(text, entry, len(chunk))[0][len(chunk) :]
+            scores = vocabulary.paths(text, entry, len(chunk))[len(chunk) :]
         scores = scores[:size]
         matrix[entry, : len(scores)] = scores
     return matrix
