@@ -43,14 +43,23 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them: not at all, once or twice.
 
-    A document of which the mix takes a part is rounded to whole copies.
+    A document of which the mix takes a part is rounded to whole copies. Within
+    each file, copies stand in the order of their slots in the mix, which
+    interleaves the sources. Rows are told apart by a hash of id, source and
+    text, so ids may be null or repeated; rows equal in all three are taken
+    equally often. Texts without words are never taken.
     """
-    sizes, parts = mix_sources(docs, word_count(F.col("text")))
-    taken = parts.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    copies = sizes.join(taken, "doc_id").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    identity = F.xxhash64("doc_id", "source", F.isnull("source"), "text")
+    # Packed into one column, the documents' own columns cannot clash with the ones added here.
+    rows = docs.select(identity.alias("key"), F.struct(*docs.columns).alias("row"))
+    sizes, parts = mix_sources(rows.select("key", "row.source", "row.text"), word_count(F.col("text")), key="key")
+    taken = parts.groupBy(F.col("doc_id").alias("key")).agg(
+        F.sum("words").alias("words"), F.min("slot").alias("first"), F.min(F.when(F.col("turn") == 1, F.col("slot"))).alias("second"))
+    size = sizes.groupBy(F.col("doc_id").alias("key")).agg(F.sum("size").alias("size"))
+    places = F.slice(F.array("first", F.coalesce("second", "first")), 1, F.round(F.col("words") / F.col("size")).cast("int"))
+    copies = taken.join(size, "key").select("key", places.alias("places")).where("size(places) > 0")
+    return (rows.join(copies, "key").select("row", F.explode("places").alias("place"))
+            .sortWithinPartitions("place").select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
