@@ -1,11 +1,12 @@
 """Shards and source mixes against their stated laws."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.mixing import mix_sources, schedule, source_targets
 from trendwatch.llm.sharding import contiguous_shards
@@ -99,3 +100,21 @@ def test_word_count(spark):
     assert {r.doc_id: r.n for r in counts} == {
         i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text in texts.items()}
     assert zlib.crc32(b"") == 0
+
+
+def test_mixing_stage_stands_odd_rows(spark):
+    texts = [(None if i % 10 == 0 else i // 2, f"text{i // 2} " * (20 + i % 2 * 5)) for i in range(400)]
+    texts += [(7, "the same row " * 9)] * 6 + [(None, None), (3, ""), (4, " \n")]
+    docs = documents(spark, texts).withColumnRenamed("component", "copies").withColumnRenamed("size", "key")
+    columns = docs.columns
+    result = corpus_pipeline.mix(spark, docs, "")
+    assert result.columns == columns
+    rows = [tuple(row) for row in result.collect()]
+    before, after = Counter(tuple(row) for row in docs.collect()), Counter(rows)
+    assert all(after[row] <= 2 * before[row] for row in after)
+    assert all(row[1] and row[1].strip() for row in rows)
+    assert any(row[0] is None for row in rows)
+    # The mix takes one and a half times all words.
+    words = [sum(len((row[1] or "").split()) * n for row, n in counts.items()) for counts in (before, after)]
+    assert 1.3 < words[1] / words[0] < 1.7
+    assert corpus_pipeline.mix(spark, documents(spark, []), "").count() == 0
