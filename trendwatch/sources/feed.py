@@ -17,6 +17,9 @@ from trendwatch.sources.files import ANY_AGE
 
 TOPIC_COLUMNS = ("msg_id", "topic", "partition", "offset", "msg_key", "value", "broker_ts")
 
+#: Size of a row group in a topic dump: some ten thousand messages.
+ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def from_kafka_rows(df: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into topic records."""
@@ -75,8 +78,13 @@ def read_topic_stream(spark: SparkSession, folder: str, files_per_trigger: int |
 
 
 def write_topic_dump(records: DataFrame, folder: str, mode: str = "append") -> None:
-    """Append topic records to an offline message folder (Parquet)."""
-    records.select(*TOPIC_COLUMNS).write.mode(mode).parquet(folder)
+    """Append topic records to an offline message folder (Parquet).
+
+    Row groups are small, because one task reads at least a whole row group:
+    a micro-batch of a few files is then still decoded by every core.
+    """
+    (records.select(*TOPIC_COLUMNS).write.mode(mode)
+     .option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(folder))
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
