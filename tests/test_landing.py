@@ -11,6 +11,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from trendwatch.functions.parsing import cell_whole_int
 from trendwatch.operators import messages as M
 from trendwatch.plans import landing_jobs as LJ
 from trendwatch.sources import landing as L
@@ -163,3 +164,12 @@ def test_message_encoding_is_valid_json(spark):
     obj = json.loads(bytes(out.value).decode("utf-8"))
     assert obj == {"Entity": 'A\\B "q"', "Code": None, "Year": 12, "Reported cholera deaths": None,
                    "timestamp": "2026-01-01T00:00:00.000000"}
+
+
+def test_plain_and_other_integer_cells_agree(spark):
+    # Made-up cells: short plain integers beside other spellings and lengths around the 32-bit limits.
+    cells = {"7": 7, "-7": -7, "+7": 7, "007": 7, " 7 ": 7, "7\n": 7, "7.0": 7, "999999999": 999999999, "-999999999": -999999999,
+             "1000000000": 1000000000, "2147483647": 2147483647, "2147483648": None, "0000000000007": 7,
+             "-2147483648": -2147483648, "-": None, "": None, "1_0": None, "٧": None}
+    rows = spark.createDataFrame(list(cells.items()), "cell string, want int")
+    assert {r.cell: r.got for r in rows.withColumn("got", cell_whole_int(F.col("cell"))).collect()} == cells

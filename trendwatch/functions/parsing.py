@@ -18,6 +18,9 @@ NUMBER_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 # A decimal number as a CSV cell, with an optional sign, fraction and exponent.
 NUMBER_CELL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Digits that fit a 32-bit integer whatever they are.
+SHORT_INT_PATTERN = r"\A-?[0-9]{1,9}\z"
+
 
 def json_string(variant: Column) -> Column:
     """The value of a JSON string field; any other JSON value gives null."""
@@ -44,7 +47,9 @@ def cell_whole_int(cell: Column) -> Column:
     """
     trimmed = F.regexp_replace(cell, r"^\s+|\s+$", "")
     number = F.when(trimmed.rlike(NUMBER_CELL_PATTERN), trimmed.try_cast("decimal(38,18)"))
-    return F.when((number == F.floor(number)) & number.between(INT_MIN, INT_MAX), number.cast("int"))
+    whole = F.when((number == F.floor(number)) & number.between(INT_MIN, INT_MAX), number.cast("int"))
+    # Most cells are short plain integers, which need no decimal arithmetic.
+    return F.when(cell.rlike(SHORT_INT_PATTERN), cell.try_cast("int")).otherwise(whole)
 
 
 def naive_iso_time(text: Column) -> Column:
