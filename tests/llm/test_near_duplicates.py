@@ -5,7 +5,8 @@ import re
 from corpus_pipeline import drop_near_duplicates
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.components import connected_components
-from trendwatch.llm.near_duplicates import Likeness, near_duplicate_groups
+from trendwatch.llm.near_duplicates import Likeness, _across, _sets_of_pairs, _texts_of, near_duplicate_groups
+from trendwatch.llm.storage import stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -76,6 +77,37 @@ def test_training_data_keeps_no_copy_with_six_edits(spark):
     assert [(Likeness(p).groups, Likeness(p).least_agreement) for p in (85, 80)] == [(9, 0.65), (12, 0.61)]
 
 
+def test_few_pairs_do_not_shuffle_the_table_of_sets(spark):
+    """The pairs are sent to the sets, also when they were filtered by joins."""
+    sets = stored(spark.range(4000).selectExpr("id as doc_id", "cast(repeat(sha2(string(id), 256), 5) as binary) as shingles"), "sets")
+    pairs = stored(spark.createDataFrame([(1, 2), (3, 4), (5, 6)], "a long, b long"), "pairs")
+    components = stored(spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "id long, component long"), "components")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        compared = _sets_of_pairs(sets, _across(pairs, components))
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.a, r.b, len(r.sets)) for r in compared.collect()) == [(3, 4, 2), (5, 6, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_texts_are_picked_without_a_shuffle(spark):
+    """Sixty thousand wanted ids are too many to be sent to the texts; their bits are not."""
+    texts = stored(spark.range(600_000).selectExpr("if(id = 5, null, id) as doc_id", "sha2(string(id), 256) as text"), "texts")
+    members = stored(spark.range(0, 600_000, 10).selectExpr("id as doc_id", "repeat(sha2(string(id), 256), 4) as sketch"), "members")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "400k")
+    try:
+        picked = _texts_of(texts, members)
+        assert "SortMergeJoin" not in picked._jdf.queryExecution().executedPlan().toString()
+        ids = [r.doc_id for r in picked.select("doc_id").collect()]
+        assert len(ids) == len(set(ids)) < 120_000 and {i for i in ids if i % 10 == 0} == set(range(0, 600_000, 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     rows = near_duplicate_groups(documents(spark, [(None, "a b c"), (1, "a b c"), (2, "a b c")])).collect()
