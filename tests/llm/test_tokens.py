@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.tokens import (
+    GROUP_CHARS,
     IMPOSSIBLE,
     SPACE,
     decode_tokens,
@@ -77,3 +78,20 @@ def test_documents_come_back(spark, model):
     assert sorted(((r.doc_id, r.text) for r in result), key=key) == sorted(((i, t or "") for i, t in rows), key=key)
     assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "component", "size", "token_ids"]
     assert encode_documents(documents(spark, []), model).count() == 0
+
+
+def test_new_words_of_many_texts_are_segmented_together(model):
+    vocabulary = load_vocabulary(model)
+    texts = [SPACE + escape(text) if text else "" for _, text in corpus()]
+    one_by_one = [vocabulary.encode(text).tolist() for text in texts]
+    vocabulary.known.clear()
+    calls, library = [], vocabulary.library
+
+    class Counted:
+        def encode(self, words, **options):
+            calls.append(len(words))
+            return library.encode(words, **options)
+
+    vocabulary.library = Counted()
+    assert [ids.tolist() for ids in vocabulary.encode_all(texts)] == one_by_one
+    assert len(calls) <= 1 + sum(map(len, texts)) // GROUP_CHARS < len(texts)
