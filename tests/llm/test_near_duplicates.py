@@ -2,10 +2,20 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 from corpus_pipeline import drop_near_duplicates
 from tests.llm.corpus import corpus, documents
 from trendwatch.llm.components import connected_components
-from trendwatch.llm.near_duplicates import Likeness, _across, _sets_of_pairs, _texts_of, near_duplicate_groups
+from trendwatch.llm.near_duplicates import (
+    KEYS_AT_ONCE,
+    Likeness,
+    _across,
+    _sets_of_pairs,
+    _table_keys,
+    _texts_of,
+    near_duplicate_groups,
+)
 from trendwatch.llm.storage import stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -119,3 +129,13 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_table_keys_are_made_a_bounded_number_at_a_time():
+    likeness = Likeness(80)
+    ids = np.arange(2000)
+    sketches = np.random.default_rng(3).integers(0, 1 << 32, (len(ids), likeness.hashes), dtype=np.uint32)
+    batch = pa.RecordBatch.from_arrays([*[pa.array(ids)] * 3, pa.array([row.tobytes() for row in sketches], pa.binary())],
+                                       names=["doc_id", "n_shingles", "component", "sketch"])
+    made = list(_table_keys(likeness, iter([batch])))
+    assert max(map(len, made)) <= KEYS_AT_ONCE < sum(map(len, made)) == len(ids) * likeness.groups**2
