@@ -11,6 +11,7 @@ import pytest
 
 import brute
 from compare import assert_same, normalise, spark_rows
+from trendwatch.operators.observations import duplicate_payloads
 from trendwatch.plans import feed_jobs as FJ
 
 FOLDERS = ["sf0.001", "odd"]
@@ -166,6 +167,17 @@ def test_duplicate_payloads(spark, folder):
     assert_same(spark_rows(FJ.duplicate_payloads(spark, folder)), normalise(want))
 
 
+def test_copies_are_counted_without_sorting_payloads(spark):
+    # Made-up payloads; two copies arrive at the same time.
+    rows = spark.createDataFrame([(5, b"a", 1), (3, b"a", 1), (1, b"a", 2), (2, b"b", 1), (4, b"", 1), (6, b"", 1), (7, None, 1)],
+                                 "msg_id long, value binary, day int").selectExpr(
+        "msg_id", "value", "timestampadd(DAY, day, timestamp'2026-01-01') broker_ts")
+    found = duplicate_payloads(rows)
+    assert [(bytes(r.value), r.copies, r.first_msg_id) for r in found.collect()] == [(b"a", 3, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortMergeJoin" not in plan
+
+
 def test_approx_top_entities_within_bounds(spark, folder):
     valid = _valid(folder)
     n = len(valid)

@@ -67,21 +67,24 @@ def revision_summary(valid: DataFrame) -> DataFrame:
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Values held by two or more records, with copies and their time span.
 
-    Records are grouped by the SHA-256 digest of the value (a 32-byte key
-    instead of multi-kilobyte payloads); partial aggregation collapses copies
-    within each partition before the shuffle, so a value replayed very often
-    costs one row per partition.
+    Copies are counted by the SHA-256 digest of the value, without the payloads:
+    the counts fit a hash table, and partial aggregation leaves one row per
+    partition of a value replayed very often. Only the earliest copies of
+    repeated values are then looked up again for their payload. The lookup hashes
+    the counts, so that payloads need not be sorted.
     """
-    rows = records.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-    first = F.min_by(F.col("msg_id"), F.struct("broker_ts", "msg_id"))
-    grouped = rows.groupBy(F.sha2(F.col("value"), 256).alias("_digest")).agg(
-        F.any_value("value").alias("value"),
+    rows = records.filter(F.col("value").isNotNull() & (F.length("value") > 0)).select(
+        F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"), "value", "msg_id", "broker_ts")
+    repeated = rows.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("broker_ts").alias("first_broker_ts"),
         F.max("broker_ts").alias("last_broker_ts"),
-        first.alias("first_msg_id"),
-    )
-    return grouped.filter(F.col("copies") >= 2).drop("_digest")
+    ).filter(F.col("copies") >= 2)
+    earliest = rows.withColumnRenamed("broker_ts", "first_broker_ts").join(
+        repeated.hint("shuffle_hash"), ["_digest", "first_broker_ts"])
+    found = earliest.groupBy("_digest", "first_broker_ts", "copies", "last_broker_ts").agg(
+        F.any_value("value").alias("value"), F.min("msg_id").alias("first_msg_id"))
+    return found.select("value", "copies", "first_broker_ts", "last_broker_ts", "first_msg_id")
 
 
 def approx_top_senders(valid: DataFrame, k: int = 10, min_share: float = 0.01,
