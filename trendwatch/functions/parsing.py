@@ -36,7 +36,8 @@ def json_number_whole_int(text: Column) -> Column:
     """
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     whole = (~F.isnan(number)) & (number == F.floor(number)) & number.between(INT_MIN, INT_MAX)
-    return F.when(whole, number.cast("int"))
+    # Most numbers are short plain integers, which need no floating-point checks.
+    return F.when(text.rlike(SHORT_INT_PATTERN), text.try_cast("int")).otherwise(F.when(whole, number.cast("int")))
 
 
 def cell_whole_int(cell: Column) -> Column:

@@ -72,7 +72,7 @@ def decode_messages(records: DataFrame, value_col: str = "value",
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                           "allowSingleQuotes": "false"})
     bad_bytes = (value.isNull() | ~F.is_valid_utf8(value)
-                 | ~text.rlike(r"\}\s*$"))
+                 | ~(text.endswith("}") | text.rlike(r"\}\s*$")))
     staged = with_text.select(*keep, bad_bytes.alias("_bad_bytes"), parsed.alias("_all"), *trailing)
     staged = staged.select(*keep, (F.col("_bad_bytes") | (F.size("_all") != 1)).alias("_bad_bytes"),
                            F.get("_all", F.lit(0)).alias("_m"), *trailing)
