@@ -11,11 +11,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from trendwatch.functions.parsing import cell_whole_int
+from trendwatch.functions.parsing import cell_whole_int, json_number_whole_int
 from trendwatch.operators import messages as M
 from trendwatch.plans import landing_jobs as LJ
 from trendwatch.sources import landing as L
-from trendwatch.streaming.replay import read_replayed, start_replay
+from trendwatch.streaming.replay import read_replayed, replay_in_shares, start_replay
 
 DAY = dt.date(2026, 5, 15)
 OTHER = dt.date(2026, 5, 16)
@@ -158,6 +158,22 @@ def test_replay_publishes_each_file_once(spark, cells, scratch):
     assert read_replayed(spark, out).count() > 8
 
 
+def test_replay_in_shares_publishes_each_file_once(spark, cells, scratch):
+    root, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "replayed", "ckpt"))
+    LJ.land_history(cells, root)
+    replay_in_shares(spark, root, out, ckpt)
+    first = read_replayed(spark, out).collect()
+    assert len(first) == 8
+    landed = next(p for p in pathlib.Path(root).rglob("part-*.csv") if "b.csv.bak" not in str(p) and "notes" not in str(p))
+    rows = len(landed.read_text().splitlines()) - 1
+    # Copies under names of every kind: numbered, without a number, and shorter than one.
+    names = [f"part-0000{n}-copy.csv" for n in range(10)] + ["part-backfill.csv", "c.csv", "123456789", "1234567890"]
+    for name in names:
+        shutil.copy(landed, landed.with_name(name))
+    replay_in_shares(spark, root, out, ckpt)
+    assert read_replayed(spark, out).count() == 8 + len(names) * rows
+
+
 def test_message_encoding_is_valid_json(spark):
     df = spark.createDataFrame([("A\\B \"q\"", None, "12", None)], "entity string, code string, year string, reported_deaths string")
     out = M.encode_snapshot_messages(M.stamp_send_time(df, "2026-01-01T00:00:00")).collect()[0]
@@ -166,6 +182,15 @@ def test_message_encoding_is_valid_json(spark):
                    "timestamp": "2026-01-01T00:00:00.000000"}
 
 
+def test_plain_and_other_json_integers_agree(spark):
+    # Made-up numbers: short plain integers beside other spellings and values around the 32-bit limits.
+    texts = {"7": 7, "-7": -7, "-0": 0, "007": 7, " 7 ": 7, "7\n": 7, "7.0": 7, "7e2": 700, "7.5": None, "+7": None,
+             "999999999": 999999999, "-999999999": -999999999, "2147483647": 2147483647, "2147483648": None,
+             "-2147483648": -2147483648, "NaN": None, "-": None, "": None, "7d": None}
+    rows = spark.createDataFrame(list(texts.items()), "text string, want int")
+    assert {r.text: r.got for r in rows.withColumn("got", json_number_whole_int(F.col("text"))).collect()} == texts
+
+
 def test_plain_and_other_integer_cells_agree(spark):
     # Made-up cells: short plain integers beside other spellings and lengths around the 32-bit limits.
     cells = {"7": 7, "-7": -7, "+7": 7, "007": 7, " 7 ": 7, "7\n": 7, "7.0": 7, "999999999": 999999999, "-999999999": -999999999,
