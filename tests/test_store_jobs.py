@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import pathlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -131,3 +132,16 @@ def test_rebuilt_store(spark, folder):
     tables = [pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist() for name in ("prediction_rows", "legacy_predictions")]
     got = rebuild_prediction_store(spark, folder).drop("created_at")
     assert_same(spark_rows(got), normalise(_rebuilt(*tables)))
+
+
+def test_daily_run_writes_a_day_together(spark, scratch):
+    # Made-up counts of two areas, spread over many tasks.
+    days = [dt.date(2026, 5, d) for d in (1, 2, 3)]
+    cells = spark.createDataFrame([(f"Area {n % 2}", "ARE", str(1990 + n), str(n), "/in/a.csv", day) for day in days for n in range(40)],
+                                  "entity string, code string, year string, reported_deaths string, file_path string, ingest_date date")
+    DU.run_days(cells.repartition(8), scratch)
+    for table in ("messages", "scores"):
+        folders = list(pathlib.Path(scratch, table, "run=1").glob("ingest_date=*"))
+        assert len(folders) == len(days)
+        assert all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+    assert sum(r.valid_rows for r in DU.current_log(spark, scratch).collect()) == 120

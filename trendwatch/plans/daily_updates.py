@@ -60,7 +60,8 @@ def run_days(landed: DataFrame, root: str, sent_at: Column | str | None = None)
     run = max(committed_partitions(spark, f"{root}/log", "run"), default=0) + 1
 
     def write(df: DataFrame, table: str) -> DataFrame:
-        df.write.mode("overwrite").partitionBy(DAY).parquet(f"{root}/{table}/run={run}")
+        # Rows of a day are brought together first; otherwise every task writes a file for every day.
+        df.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{root}/{table}/run={run}")
         return _read(spark, root, table).filter(F.col("run") == run)
 
     rows = landed.filter(is_snapshot_file(F.col("file_path")))
